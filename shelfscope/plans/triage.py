@@ -25,9 +25,13 @@ _CATALOG_FIELDS = ("catalog_pos", "id", "description", "tags", "downloads", "lik
 
 # ---------------------------------------------------------------- search
 
-def hits_of(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Per-term limited hits carrying the catalog fields the scoring needs."""
-    found = catalog_search(catalog.select(*_CATALOG_FIELDS), terms)
+def hits_of(catalog: DataFrame, terms: DataFrame, order_col: str = "catalog_pos") -> DataFrame:
+    """Per-term limited hits carrying the catalog fields the scoring needs.
+
+    ``order_col`` decides which matches come first (default: listing order).
+    """
+    fields = list(_CATALOG_FIELDS) + ([order_col] if order_col not in _CATALOG_FIELDS else [])
+    found = catalog_search(catalog.select(*fields), terms, order_col=order_col)
     return found.withColumnRenamed("id", "dataset_id")
 
 
@@ -65,13 +69,13 @@ def search_hits_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- shortlist
 
-def shortlist_of(catalog: DataFrame, terms: DataFrame) -> DataFrame:
+def shortlist_of(catalog: DataFrame, terms: DataFrame, order_col: str = "catalog_pos") -> DataFrame:
     """Shortlist rows plus the ``term_ord`` and ``hit_rank`` they were kept under.
 
     Dedup runs before scoring: the surviving hit depends only on term and
     hit order, so the discarded duplicates are never scored.
     """
-    kept = first_hit_per_dataset(hits_of(catalog, terms))
+    kept = first_hit_per_dataset(hits_of(catalog, terms, order_col))
     scored = score_hits(kept)
     return scored.select(
         F.lit(rules.SOURCE_LABEL).alias("source"),
