@@ -41,11 +41,12 @@ def _card(key: str) -> str:
 
 
 # Catalog rows with the normalized shortlist fields.
-NORMALIZED_CTE = f"""
+def normalized_cte(source: str = "hub_datasets") -> str:
+    return f"""
 carded AS (
   SELECT *, CASE WHEN json_valid(card_data) AND json_type(card_data::JSON) = 'OBJECT'
                  THEN card_data::JSON END AS card
-  FROM hub_datasets
+  FROM {source}
 ),
 normalized AS (
   SELECT catalog_pos, id AS dataset_id,
@@ -62,6 +63,9 @@ normalized AS (
 )"""
 
 
+NORMALIZED_CTE = normalized_cte()
+
+
 def _scored_cte(source: str, term: str) -> str:
     """Scores rows of ``source`` (normalized fields) under the term expression."""
     kw = "lower(dataset_id || ' ' || {t} || ' ' || description || ' ' || tags)".format(t=term)
@@ -150,7 +154,8 @@ triaged AS (
 )"""
 
 
-HITS_CTE = rf"""
+def hits_cte(source: str = "hub_datasets", order: str = "catalog_pos, dataset_id") -> str:
+    return rf"""
 terms AS (
   SELECT term_ord, term, hit_limit,
          list_filter(regexp_split_to_array(lower(term), '{_WS}+'), lambda w: w <> '') AS words
@@ -158,17 +163,20 @@ terms AS (
 ),
 matches AS (
   SELECT t.term_ord, t.term, t.hit_limit, c.catalog_pos, c.id AS dataset_id
-  FROM hub_datasets c JOIN terms t
+  FROM {source} c JOIN terms t
     ON len(t.words) > 0 AND list_bool_and(list_transform(t.words, lambda w: contains(lower(c.id), w)))
 ),
 hits AS (
   SELECT term_ord, term, catalog_pos, dataset_id,
-         row_number() OVER (PARTITION BY term_ord ORDER BY catalog_pos, dataset_id)::INTEGER AS hit_rank,
+         row_number() OVER (PARTITION BY term_ord ORDER BY {order})::INTEGER AS hit_rank,
          hit_limit
   FROM matches
   QUALIFY hit_rank <= hit_limit
 )"""
 
+
+HITS_CTE = hits_cte()
+
 SEARCH_HITS_SQL = f"""WITH {HITS_CTE}
 SELECT term_ord, term, hit_rank, catalog_pos, dataset_id FROM hits"""
 
@@ -176,12 +184,17 @@ SHORTLIST_DEDUP_FIRST_SQL = f"""WITH {HITS_CTE}
 SELECT dataset_id, term_ord, term, hit_rank, catalog_pos FROM hits
 QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY term_ord, hit_rank) = 1"""
 
-_HIT_ROWS_CTE = f"""{HITS_CTE}, {NORMALIZED_CTE},
+def hit_rows_cte(source: str = "hub_datasets", order: str = "catalog_pos, dataset_id",
+                 key: str = "catalog_pos") -> str:
+    return f"""{hits_cte(source, order)}, {normalized_cte(source)},
 hit_rows AS (
   SELECT h.term_ord, h.hit_rank, h.term, n.*
-  FROM hits h JOIN normalized n ON n.catalog_pos = h.catalog_pos
+  FROM hits h JOIN normalized n ON n.{key} = h.{key}
 )"""
 
+
+_HIT_ROWS_CTE = hit_rows_cte()
+
 _SHORTLIST_SELECT = """'hugging face' AS source, term AS search_term, dataset_id, category, use_case,
   downloads, likes, relevance_score, metadata_quality_score, overall_score, decision_rank, decision,
   reason, access, licence, language, task_categories, tags, description, url"""
@@ -192,12 +205,17 @@ SELECT term_ord, hit_rank, term AS search_term, dataset_id, category, use_case,
   licence, language, task_categories, tags, description
 FROM triaged"""
 
-_SHORTLIST_CTE = f"""{_HIT_ROWS_CTE},
+def shortlist_cte(source: str = "hub_datasets", order: str = "catalog_pos, dataset_id",
+                  key: str = "catalog_pos") -> str:
+    return f"""{hit_rows_cte(source, order, key)},
 first_hits AS (
   SELECT * FROM hit_rows
   QUALIFY row_number() OVER (PARTITION BY dataset_id ORDER BY term_ord, hit_rank) = 1
 ), {_scored_cte('first_hits', 'term')}"""
 
+
+_SHORTLIST_CTE = shortlist_cte()
+
 DATASET_SHORTLIST_SQL = f"""WITH {_SHORTLIST_CTE}
 SELECT {_SHORTLIST_SELECT} FROM triaged"""
 

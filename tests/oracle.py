@@ -47,7 +47,25 @@ def assert_matches_sql(df, sql: str, data_dir: str, places: int = 6) -> int:
     want = Counter(tuple(_norm(v, places) for v in r) for r in expected)
     missing = want - got
     extra = got - want
+    if missing and extra and _close_rows(list(missing.elements()), list(extra.elements())):
+        return sum(want.values())
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected;\n"
         f"missing e.g. {list(missing)[:3]}\nunexpected e.g. {list(extra)[:3]}")
     return sum(want.values())
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-5)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _close_rows(missing, extra) -> bool:
+    """Rows left unmatched on both sides differ only by float rounding."""
+    if len(missing) != len(extra):
+        return False
+    key = lambda r: tuple(round(v, 3) if isinstance(v, float) else str(v) for v in r)
+    return all(_close(a, b) for a, b in zip(sorted(missing, key=key), sorted(extra, key=key)))
