@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfscope import rules
 from shelfscope.functions.text import card_values, parse_card, strip_ws
 from shelfscope.operators.scoring import access_of, normalize_catalog
 from shelfscope.plans import triage
@@ -149,3 +150,18 @@ def approx_download_percentiles(spark: SparkSession, data_dir: str,
     return (t.groupBy("category").agg(F.count(F.lit(1)).alias("datasets"), pct.alias("_p"))
             .select("category", "datasets", *[F.col("_p")[i].cast("bigint").alias(n)
                                               for i, n in enumerate(("p50", "p90", "p99"))]))
+
+
+def catalog_card_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which card metadata keys occur across the distinct datasets, and how often.
+
+    Only cards that parse as a JSON object count, as in the triage. Keys keep
+    their case, so a capitalized ``License`` shows up beside ``license``;
+    ``read_by_triage`` marks the keys the scoring reads.
+    """
+    first = _first_listings(spark, data_dir)
+    is_object = F.schema_of_variant(parse_card(F.col("card_data"))).startswith("OBJECT")
+    keys = F.when(is_object, F.array_distinct(F.json_object_keys("card_data")))
+    per_dataset = first.select("id", F.explode(keys).alias("key"))
+    return (per_dataset.groupBy("key").agg(F.count(F.lit(1)).alias("datasets"))
+            .select("key", "datasets", F.col("key").isin(*rules.CARD_KEYS).alias("read_by_triage")))

@@ -76,3 +76,8 @@ SELECT a.term_ord AS term_ord_a, b.term_ord AS term_ord_b, count(*)::BIGINT AS s
 FROM d a JOIN d b ON a.dataset_id = b.dataset_id AND a.term_ord < b.term_ord
 JOIN n na ON na.term_ord = a.term_ord JOIN n nb ON nb.term_ord = b.term_ord
 GROUP BY a.term_ord, b.term_ord"""
+
+CATALOG_CARD_KEYS_SQL = f"""WITH {_FIRST},
+k AS (SELECT DISTINCT id, unnest(json_keys(card)) AS key FROM first_rows WHERE card IS NOT NULL)
+SELECT key, count(*)::BIGINT AS datasets, key IN ('license', 'language', 'task_categories') AS read_by_triage
+FROM k GROUP BY key"""

@@ -83,6 +83,19 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tok.select("review_id", "ingested_at", "words", ngrams(F.col("words"), 2).alias("bigrams"))
 
 
+def review_label_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dataset, every raw label value: its rows, the number it reads as and its group.
+
+    Cut points are computed per dataset over all its rows, as the term and
+    model jobs use them, so a label value always maps to one group within a
+    dataset. Shows which label spellings a dataset uses before a run.
+    """
+    rows = grouped(tables.reviews(spark, data_dir))
+    counted = rows.groupBy("dataset_id", "label", "sentiment_group").agg(F.count(F.lit(1)).alias("rows"))
+    return counted.select("dataset_id", "label", numeric_label(F.col("label")).alias("numeric_value"),
+                          "sentiment_group", "rows")
+
+
 def review_label_cuts(spark: SparkSession, data_dir: str, approx: bool = False) -> DataFrame:
     """Per dataset: numeric label count, the 0.35 and 0.65 cut points and the label mode."""
     reviews = tables.reviews(spark, data_dir)

@@ -195,6 +195,10 @@ FROM occ GROUP BY ALL"""
 REVIEW_TOKENS_SQL = f"""WITH tok AS (SELECT review_id, ingested_at, {_words('text')} AS w FROM product_reviews)
 SELECT review_id, ingested_at, w AS words, {_grams('w', 2)} AS bigrams FROM tok"""
 
+REVIEW_LABEL_DISTRIBUTION_SQL = f"""WITH {_ALL_GROUPED}
+SELECT dataset_id, label, {_num('label')} AS numeric_value, sentiment_group, count(*)::BIGINT AS rows
+FROM grp GROUP BY dataset_id, label, sentiment_group"""
+
 REVIEW_LABEL_CUTS_SQL = f"""WITH n AS (SELECT dataset_id, {_num('label')} AS x FROM product_reviews)
 SELECT dataset_id, count(x)::BIGINT AS numeric_labels, quantile_cont(x, 0.35) AS lo,
        quantile_cont(x, 0.65) AS hi, CASE WHEN count(x) > 0 THEN 'numeric' ELSE 'text' END AS mode

@@ -120,6 +120,9 @@ QUALITY_POINTS = (
     ("tags", 10),
 )
 
+# Card metadata keys the triage reads (case-sensitive).
+CARD_KEYS = ("license", "language", "task_categories")
+
 # Normalization limits and shortlist literals.
 DESCRIPTION_MAX_CHARS = 220
 LIST_MAX_ITEMS = 8

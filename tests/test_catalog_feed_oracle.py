@@ -17,6 +17,7 @@ CASES = [
     (catalog_reports.access_summary, catalog_reports_sql.ACCESS_SUMMARY_SQL),
     (catalog_reports.catalog_duplicate_ids, catalog_reports_sql.CATALOG_DUPLICATE_IDS_SQL),
     (catalog_reports.term_overlap, catalog_reports_sql.TERM_OVERLAP_SQL),
+    (catalog_reports.catalog_card_keys, catalog_reports_sql.CATALOG_CARD_KEYS_SQL),
     (feed.catalog_apply_updates, feed_sql.CATALOG_APPLY_UPDATES_SQL),
     (feed.catalog_history, feed_sql.CATALOG_HISTORY_SQL),
     (feed.catalog_update_conflicts, feed_sql.CATALOG_UPDATE_CONFLICTS_SQL),
