@@ -10,10 +10,10 @@ applying the same messages twice changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import strip_ws
+from shelfscope.operators.ordered import number_in_order
 
 STATE_FIELDS = ("downloads", "likes", "gated", "card_data", "description", "tags")
 CATALOG_COLUMNS = ("dataset_id", "catalog_pos", "author", "description", "tags", "downloads",
@@ -74,8 +74,9 @@ def version_history(start: DataFrame, messages: DataFrame) -> DataFrame:
 
     The start row is version 1 from its last_modified; every distinct change
     not earlier than that follows in (changed_at, update_id) order. A
-    dataset first seen in the feed starts at its first change. Ordering is
-    a window per dataset over its versions only.
+    dataset first seen in the feed starts at its first change. Versions are
+    numbered in range-partitioned chunks, so a dataset that changes very
+    often is numbered by several tasks.
     """
     snap = start.select("dataset_id", F.col("last_modified").alias("valid_from"),
                         F.lit(0).alias("_kind"), F.lit(None).cast("bigint").alias("update_id"),
@@ -88,8 +89,8 @@ def version_history(start: DataFrame, messages: DataFrame) -> DataFrame:
                        "update_id", deleted.alias("is_deleted"),
                        *[F.when(~deleted, F.col(c)).alias(c) for c in ("downloads", "likes", "gated")]))
     versions = snap.unionByName(changes)
-    order = Window.partitionBy("dataset_id").orderBy("valid_from", "_kind", "update_id")
-    return versions.select(
-        "dataset_id", F.row_number().over(order).cast("int").alias("version"), "valid_from",
-        F.lead("valid_from").over(order).alias("valid_to"), "is_deleted",
-        "downloads", "likes", "gated")
+    numbered = number_in_order(versions, "dataset_id", ["valid_from", "_kind", "update_id"],
+                               position="version", next_of="valid_from", next_as="valid_to")
+    return numbered.select(
+        "dataset_id", F.col("version").cast("int").alias("version"), "valid_from", "valid_to",
+        "is_deleted", "downloads", "likes", "gated")

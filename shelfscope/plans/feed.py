@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfscope.operators.changefeed import (apply_changes, distinct_messages, latest_change,
                                              version_history)
+from shelfscope.operators.ordered import max_before
 from shelfscope.plans import triage
 from shelfscope.sources import sinks, tables
 
@@ -66,12 +66,13 @@ def catalog_update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def update_out_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each dataset's changes arrive out of event order, and by how much."""
-    m = distinct_messages(tables.updates(spark, data_dir))
-    before = (Window.partitionBy("dataset_id").orderBy("arrived_at", "update_id")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    prior = F.max("changed_at").over(before)
-    back_us = F.unix_micros(prior) - F.unix_micros("changed_at")
-    flagged = m.select("dataset_id", F.when(back_us > 0, back_us).alias("_back"))
+    m = distinct_messages(tables.updates(spark, data_dir)).select(
+        "dataset_id", "arrived_at", "update_id", "changed_at")
+    # Latest change time among the dataset's earlier arrivals, computed in
+    # balanced chunks so a dataset with very many messages is split.
+    seen = max_before(m, "dataset_id", ["arrived_at", "update_id"], "changed_at", out="_prior")
+    back_us = F.unix_micros("_prior") - F.unix_micros("changed_at")
+    flagged = seen.select("dataset_id", F.when(back_us > 0, back_us).alias("_back"))
     return flagged.groupBy("dataset_id").agg(
         F.count(F.lit(1)).alias("messages"),
         F.count("_back").alias("out_of_order"),
