@@ -11,15 +11,18 @@ earlier or later chunks contribute: row offsets, running maxima and the first
 value of the next chunk. The chunked rows are checkpointed to the shared
 checkpoint folder, so the chunk windows and the summary read the same chunk
 numbers (two range shuffles would each sample their own bounds), and a lost
-executor's work restarts from the chunked rows.
+executor's work restarts from the chunked rows. Without a checkpoint folder
+they are persisted instead: both branches then read one range shuffle, whose
+bounds stay fixed if lost partitions are recomputed.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import ensure_checkpoint_dir
+from shelfscope.session import ensure_checkpoint_dir, has_checkpoint_dir
 
 
 def chunked(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
@@ -29,11 +32,13 @@ def chunked(df: DataFrame, key: str, order: list[str], chunks: int | None = None
     or more consecutive chunks. ``chunks`` defaults to the shuffle partitions.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
-            .withColumn("_chunk", F.spark_partition_id())
-            .checkpoint(eager=False))
+    rows = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
+            .withColumn("_chunk", F.spark_partition_id()))
+    if has_checkpoint_dir(spark):
+        ensure_checkpoint_dir(spark)
+        return rows.checkpoint(eager=False)
+    return rows.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:

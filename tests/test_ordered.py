@@ -69,3 +69,14 @@ def test_hot_key_spans_several_chunks(spark):
     spread = (chunked(_frame(spark), "key", ["t", "seq"], chunks=8)
               .where(F.col("key") == "hot").select("_chunk").distinct().count())
     assert spread > 1
+
+
+def test_without_checkpoint_folder_results_are_the_same(spark, monkeypatch):
+    from shelfscope.operators import ordered
+    monkeypatch.setattr(ordered, "has_checkpoint_dir", lambda _spark: False)
+    df = _frame(spark)
+    got = number_in_order(df, "key", ["t", "seq"], position="pos", next_of="v", next_as="nxt", chunks=4)
+    w = Window.partitionBy("key").orderBy("t", "seq")
+    want = df.select("*", F.row_number().over(w).alias("pos"), F.lead("v").over(w).alias("nxt"))
+    cols = ["key", "t", "seq", "v", "pos", "nxt"]
+    pd.testing.assert_frame_equal(_collect(got, cols), _collect(want, cols), check_dtype=False)
