@@ -18,11 +18,10 @@ bounds stay fixed if lost partitions are recomputed.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.session import ensure_checkpoint_dir, has_checkpoint_dir
+from shelfscope.session import reuse
 
 
 def chunked(df: DataFrame, key: str, order: list[str], chunks: int | None = None) -> DataFrame:
@@ -35,10 +34,7 @@ def chunked(df: DataFrame, key: str, order: list[str], chunks: int | None = None
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = (df.repartitionByRange(n, F.col(key), *[F.col(c) for c in order])
             .withColumn("_chunk", F.spark_partition_id()))
-    if has_checkpoint_dir(spark):
-        ensure_checkpoint_dir(spark)
-        return rows.checkpoint(eager=False)
-    return rows.persist(StorageLevel.MEMORY_AND_DISK)
+    return reuse(rows)
 
 
 def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:

@@ -214,7 +214,7 @@ def review_label_star_agreement(spark: SparkSession, data_dir: str) -> DataFrame
 
 def product_review_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: reviews, mean stars, sentiment shares and its most common negative word."""
-    clean = grouped(load_reviews(spark, data_dir).clean)
+    clean = grouped(load_reviews(spark, data_dir, shared=True).clean)
     stats = clean.groupBy("product_id").agg(
         F.count(F.lit(1)).alias("reviews"),
         F.avg("stars").alias("avg_stars"),

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with
 # runtime broadcast conversion (small sides are broadcast only after their
@@ -80,3 +81,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return f"{checkpoint_root(spark)}/shelfscope/{name}-{uuid.uuid4().hex}"
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once for a plan that reads it in several branches.
+
+    Spark shares an exchange between branches only when their plans are
+    identical, and branches that keep different columns are not; an expensive
+    input, such as a deduplicating shuffle of a large table, would then be
+    recomputed per branch. The rows are checkpointed to the shared checkpoint
+    folder instead, which also cuts the lineage so a lost executor's work
+    restarts from here; without a checkpoint folder they are persisted.
+    """
+    spark = df.sparkSession
+    if has_checkpoint_dir(spark):
+        ensure_checkpoint_dir(spark)
+        return df.checkpoint(eager=False)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

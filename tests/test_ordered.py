@@ -72,8 +72,8 @@ def test_hot_key_spans_several_chunks(spark):
 
 
 def test_without_checkpoint_folder_results_are_the_same(spark, monkeypatch):
-    from shelfscope.operators import ordered
-    monkeypatch.setattr(ordered, "has_checkpoint_dir", lambda _spark: False)
+    from shelfscope import session
+    monkeypatch.setattr(session, "has_checkpoint_dir", lambda _spark: False)
     df = _frame(spark)
     got = number_in_order(df, "key", ["t", "seq"], position="pos", next_of="v", next_as="nxt", chunks=4)
     w = Window.partitionBy("key").orderBy("t", "seq")
