@@ -21,6 +21,7 @@ from shelfscope.operators.profiling import column_summary, find_label_column, fi
 from shelfscope.operators.sampling import seeded_sample
 from shelfscope.operators.sentiment import with_sentiment
 from shelfscope.operators.terms import term_counts, top_terms
+from shelfscope.session import reuse
 from shelfscope.sources import sinks, tables
 
 TERM_SHEETS = (("negative_words", "negative", 1), ("positive_words", "positive", 1),
@@ -43,11 +44,15 @@ def dataset_split_scan(spark: SparkSession, data_dir: str,
 def review_sample(spark: SparkSession, data_dir: str,
                   dataset_id: str = rules.DEFAULT_REVIEW_DATASET, split: str = rules.DEFAULT_SPLIT,
                   seed: int = rules.SAMPLE_SEED, size: int = rules.SAMPLE_SIZE) -> DataFrame:
-    """The seeded, exact-size sample the analysis works on, with its sample key."""
+    """The seeded, exact-size sample the analysis works on, with its sample key.
+
+    The sample holds at most ``size`` rows and every report reads it, so it
+    is materialized once rather than drawn again from the split per report.
+    """
     sample = seeded_sample(dataset_split_scan(spark, data_dir, dataset_id, split), "review_id",
                            seed, size)
     rest = [c for c in sample.columns if c not in ("review_id", "sample_key")]
-    return sample.select("review_id", "sample_key", *rest)
+    return reuse(sample.select("review_id", "sample_key", *rest))
 
 
 @dataclass

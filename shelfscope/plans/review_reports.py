@@ -160,15 +160,27 @@ def review_sentiment_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review ids stored more than once and how their copies differ."""
+    """Review ids stored more than once and how their copies differ.
+
+    Two grouped steps instead of distinct counts over whole rows: first one
+    row per version (same content apart from ingested_at) with its copies
+    and distinct ingest times, then one row per review id. Both steps combine
+    inside each task before shuffling, so an id with very many copies is
+    reduced to its versions before it reaches a single task.
+    """
     r = tables.reviews(spark, data_dir)
     content = [c for c in r.columns if c != "ingested_at"]
-    return (r.groupBy("review_id").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.count_distinct(F.struct(*content)).alias("distinct_versions"),
-        F.min("ingested_at").alias("first_ingested"),
-        F.max("ingested_at").alias("last_ingested"),
-        F.count_distinct(F.struct(*r.columns)).alias("_distinct_rows"))
+    versions = r.groupBy(*content).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.count_distinct("ingested_at").alias("_rows"),
+        F.min("ingested_at").alias("_first"),
+        F.max("ingested_at").alias("_last"))
+    return (versions.groupBy("review_id").agg(
+        F.sum("_copies").alias("copies"),
+        F.count(F.lit(1)).alias("distinct_versions"),
+        F.min("_first").alias("first_ingested"),
+        F.max("_last").alias("last_ingested"),
+        F.sum("_rows").alias("_distinct_rows"))
         .where(F.col("copies") > 1)
         .select("review_id", "copies", "distinct_versions", "first_ingested", "last_ingested",
                 (F.col("copies") - F.col("_distinct_rows")).alias("exact_copies")))
