@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,8 @@ from shelfscope.session import fresh_path, has_checkpoint_dir
 from shelfscope.sources.tables import read_any
 
 WORD = r"[^\x20\x09-\x0D]+"
+BASE = 0x9E3779B97F4A7C15           # odd, so it has an inverse modulo 2**64
+INVERSE = pow(BASE, -1, 1 << 64)
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +54,38 @@ def remainder(key: str | Column, modulus: int) -> Column:
     return F.pmod(F.crc32(key.cast("string").cast("binary")), F.lit(modulus))
 
 
+@lru_cache(maxsize=2)
+def _power_table(of: int, size: int) -> np.ndarray:
+    factors = np.full(size, of, np.uint64)
+    factors[:1] = 1
+    return factors.cumprod(dtype=np.uint64)
+
+
+def powers(of: int, n: int) -> np.ndarray:
+    """The first ``n`` powers of a number, modulo 2**64."""
+    return _power_table(of, 1 << max(12, n - 1).bit_length())[:n] if n > 0 else np.zeros(0, np.uint64)
+
+
+def hashed_words(texts: list[str], lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of some texts, and the number of its text.
+
+    Each word's hash is read off one running sum over all bytes, so the cost is
+    that of a few array operations. With ``lower``, A-Z count as a-z.
+    """
+    parts = [t.encode("utf-8", "surrogatepass") for t in texts]
+    data = b"\n" + b"\n".join(parts) + b"\n"
+    data = np.frombuffer(data.lower() if lower else data, np.uint8)
+    blank = (data == 32) | ((data >= 9) & (data <= 13))
+    starts = np.flatnonzero(blank[:-1] & ~blank[1:]) + 1
+    ends = np.flatnonzero(~blank[:-1] & blank[1:]) + 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(BASE, len(data)), out=sums[1:])
+    hashes = (sums[ends] - sums[starts]) * powers(INVERSE, len(data))[starts]
+    hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    begins = 1 + np.concatenate([[0], np.cumsum([len(p) + 1 for p in parts[:-1]], dtype=np.int64)]).astype(np.int64)
+    return hashes ^ (hashes >> np.uint64(32)), np.searchsorted(begins, starts, "right") - 1
+
+
 def chunks(texts: Iterable[str | None], most: int = 1_000_000) -> Iterator[list[str]]:
     """Lists of whole texts (null as empty) with about ``most`` characters each, to bound a task's memory."""
     held, size = [], 0

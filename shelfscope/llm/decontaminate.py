@@ -24,14 +24,12 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import documents
+from shelfscope.llm.common import BASE, INVERSE, documents, powers
 from shelfscope.sources.tables import read_any
 
 SHORTEST = 5
 MIN_COVERAGE = 0.5
 SLICE_BYTES = 16_000_000
-BASE = 0x9E3779B97F4A7C15           # odd, so it has an inverse modulo 2**64
-INVERSE = pow(BASE, -1, 1 << 64)
 # ASCII letters and digits stay; other ASCII characters separate words.
 SEPARATED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
@@ -41,18 +39,12 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATED).split()
 
 
-def _powers(of: int, n: int) -> np.ndarray:
-    factors = np.full(n, of, np.uint64)
-    factors[:1] = 1
-    return factors.cumprod(dtype=np.uint64)
-
-
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:
     """The Karp-Rabin hash of every run of ``length`` ids, each derived from running sums."""
     sums = np.zeros(len(ids) + 1, np.uint64)
-    sums[1:] = (ids.astype(np.uint64) * _powers(BASE, len(ids))).cumsum(dtype=np.uint64)
+    sums[1:] = (ids.astype(np.uint64) * powers(BASE, len(ids))).cumsum(dtype=np.uint64)
     runs = len(ids) - length + 1
-    return (sums[length:] - sums[:runs]) * _powers(INVERSE, runs) if runs > 0 else np.zeros(0, np.uint64)
+    return (sums[length:] - sums[:runs]) * powers(INVERSE, runs) if runs > 0 else np.zeros(0, np.uint64)
 
 
 def tile(text: np.ndarray, item: np.ndarray, shortest: int = SHORTEST) -> list[tuple[int, int, int]]:

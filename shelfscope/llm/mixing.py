@@ -15,75 +15,115 @@ to it. Targets of unseen domains can't be met and are shared out among the other
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import WORD, documents, stored
+from shelfscope.llm.common import chunks, documents, hashed_words, stored
 from shelfscope.sources.tables import read_any
 
 # Shares of tokens wanted in the mix, by domain.
 TARGETS = {"good": 0.90, "poor": 0.08, "toxic": 0.02}
-FEATURES = HashingTF(numFeatures=1 << 15, binary=True, inputCol="_words", outputCol="_features")
+FEATURE_BITS = 15
 
 
 @dataclass(frozen=True)
 class Domains:
+    """Names, and per hashed word and name a weight; the last row holds the constants."""
+
     names: tuple[str, ...]
-    model: LogisticRegressionModel | None
+    weights: np.ndarray
+
+
+def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashed words of each text (text numbers and features, by text), and words per text."""
+    hashes, docs = hashed_words(texts)
+    found = np.unique((docs << FEATURE_BITS) | (hashes >> np.uint64(64 - FEATURE_BITS)).astype(np.int64))
+    return found >> FEATURE_BITS, found & ((1 << FEATURE_BITS) - 1), np.bincount(docs, minlength=len(texts))
+
+
+def _softmax(scores: np.ndarray) -> np.ndarray:
+    scores = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return scores / scores.sum(axis=1, keepdims=True)
 
 
-def _features(docs: DataFrame, text: str) -> DataFrame:
-    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(WORD), F.lit(0))
-    return FEATURES.transform(docs.withColumn("_words", words))
+def _posteriors(weights: np.ndarray, docs: np.ndarray, features: np.ndarray, n: int) -> np.ndarray:
+    """Softmax over the mean weight of a text's words, scaled so that long texts are not overconfident."""
+    size = np.sqrt(np.maximum(1, np.bincount(docs, minlength=n)))[:, None]
+    sums = np.stack([np.bincount(docs, weights[features, k], n) for k in range(weights.shape[1])], axis=1)
+    return _softmax(sums / size + weights[-1])
 
 
-def learn_domains(docs: DataFrame, labels: DataFrame, most: int = 10_000) -> Domains:
+def learn_domains(docs: DataFrame, labels: DataFrame, most: int = 5_000, rounds: int = 100) -> Domains:
     """Fit domain posteriors on the documents of at most ``most`` rows of labels (doc_id, domain).
 
     The rows with the smallest hashes of the id are used, so the sample is the
-    same on every run, and small enough to be sent to every task.
+    same on every run. It is small enough to be sent to every task, and the
+    driver gets the distinct hashed words of its documents for the regression.
     """
-    sample = (labels.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("_domain"))
+    sample = (labels.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "_domain")
-    names = tuple(r[0] for r in sample.select("_domain").distinct().orderBy("_domain").collect())
-    if len(names) < 2:
-        return Domains(names, None)
-    number = F.array_position(F.array(*map(F.lit, names)), F.col("_domain")).cast("double") - 1
-    trained = _features(rows, "text").select("_features", number.alias("_label"))
-    learner = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_posterior",
-                                 rawPredictionCol="_raw", predictionCol="_predicted", family="multinomial",
-                                 regParam=0.001, maxIter=30)
-    return Domains(names, learner.fit(trained))
-
-
-def with_domains(docs: DataFrame, domains: Domains) -> DataFrame:
-    """Add ``n_tokens`` and ``domains``, the posterior of each domain in the order of its names."""
-    if domains.model is None:
-        tokens = F.regexp_count(F.coalesce(F.col("text"), F.lit("")), F.lit(WORD)).cast("long")
-        return docs.withColumns({"n_tokens": tokens, "domains": F.array(*[F.lit(1.0) for _ in domains.names]).cast("array<double>")})
-    judged = domains.model.transform(_features(docs, "text"))
-    # The model may have seen fewer classes than there are names, if a label's documents are missing.
-    posterior = vector_to_array("_posterior")
-    return (judged.withColumns({"n_tokens": F.size("_words").cast("long"), "domains": posterior})
-            .drop("_words", "_features", "_raw", "_posterior", "_predicted"))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain")
+
+    def words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [_features([text or ""])[1].astype("<u2").tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"domain": batch["domain"], "features": found})
+
+    rows = rows.mapInPandas(words, "domain string, features binary").toPandas()
+    names = tuple(sorted(rows["domain"].unique()))
+    weights = np.zeros(((1 << FEATURE_BITS) + 1, len(names)))
+    if len(names) < 2 or not any(rows["features"]):
+        return Domains(names, weights)
+    found = [np.frombuffer(x, "<u2") for x in rows["features"] if x]
+    labels_of = rows["domain"][rows["features"].map(len) > 0].to_numpy()
+    lengths = np.array([len(x) for x in found])
+    features = np.concatenate(found).astype(np.int64)
+    firsts, size = np.cumsum(lengths) - lengths, np.sqrt(lengths)[:, None].astype(np.float32)
+    by_feature = np.argsort(features, kind="stable")
+    used, groups = np.unique(features[by_feature], return_index=True)
+    owners = np.repeat(np.arange(len(found)), lengths)[by_feature]
+    truth = labels_of[:, None] == np.array(names)[None, :]
+    weights = weights.astype(np.float32)
+    mean, square, slope = np.zeros_like(weights), np.zeros_like(weights), np.zeros_like(weights)
+    for t in range(1, rounds + 1):      # gradient descent with adaptive moments
+        scores = np.add.reduceat(weights[features], firsts, axis=0) / size + weights[-1]
+        missed = (_softmax(scores) - truth) / len(found)
+        slope[used] = np.add.reduceat((missed / size)[owners], groups, axis=0)
+        slope[-1] = missed.sum(axis=0)
+        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope ** 2
+        weights = weights * np.float32(0.9995) - 0.1 * (mean / (1 - 0.9 ** t)) / (np.sqrt(square / (1 - 0.99 ** t)) + 1e-8)
+    return Domains(names, weights.astype(np.float32))
+
+
+def domain_posteriors(text: str | Column, domains: Domains) -> Column:
+    """Struct column: ``n_tokens``, and ``domains`` with the posterior of each domain in the order of its names."""
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in batches:
+            tokens, posteriors = [np.zeros(0, np.int64)], []
+            for part in chunks(texts):
+                docs, features, n = _features(part)
+                tokens.append(n)
+                posteriors += _posteriors(domains.weights, docs, features, len(part)).tolist() if domains.names else [[]] * len(part)
+            yield pd.DataFrame({"n_tokens": np.concatenate(tokens), "domains": posteriors})
+
+    judge.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
+    return F.pandas_udf(judge, "n_tokens long, domains array<double>")(F.col(text) if isinstance(text, str) else text)
 
 
 def rate_after(steps: list[np.ndarray], domains: str | Column = "domains") -> Column:
     """The rate of a document after the given steps, each a direction over the domains."""
     domains = F.col(domains) if isinstance(domains, str) else domains
-    rate = F.lit(1.0)
-    for step in steps:
-        moved = sum((F.coalesce(F.get(domains, F.lit(k)), F.lit(0.0)) * float(s) for k, s in enumerate(step)), F.lit(0.0))
-        rate = F.greatest(F.lit(0.0), rate - moved)
-    return rate
+    if not steps:
+        return F.lit(1.0)
+    taken = F.array(*[F.array(*[F.lit(float(x)) for x in step]) for step in steps])
+    return F.aggregate(taken, F.lit(1.0), lambda rate, step: F.greatest(
+        F.lit(0.0), rate - sum((F.get(domains, F.lit(k)) * F.get(step, F.lit(k)) for k in range(1, len(steps[0]))),
+                               F.get(domains, F.lit(0)) * F.get(step, F.lit(0)))))
 
 
 def fit_rates(judged: DataFrame, names: tuple[str, ...], targets: Mapping[str, float],
@@ -92,7 +132,8 @@ def fit_rates(judged: DataFrame, names: tuple[str, ...], targets: Mapping[str, f
 
     ``judged`` has n_tokens and domains. The least squares are weighted by the
     inverse second moments of the posteriors, which makes full steps safe and
-    leaves few of them. The total number of tokens is kept.
+    leaves few of them. The total number of tokens is kept. Where no rates meet
+    the targets, the steps end once they bring less than a hundredth.
     """
     wanted = np.array([float(targets.get(name, 0.0)) for name in names])
     if len(names) < 2 or wanted.sum() <= 0:
@@ -109,11 +150,13 @@ def fit_rates(judged: DataFrame, names: tuple[str, ...], targets: Mapping[str, f
         moments[a, b] = moments[b, a] = value / row[0]
     inverse = np.linalg.pinv(moments, rcond=1e-9)
     steps: list[np.ndarray] = []
+    errors: list[float] = []
     while len(steps) < most_steps:
-        rate = rate_after(steps)
-        held = judged.agg(*[F.sum(tokens * rate * p) for p in part]).first()
+        rated = judged.select("n_tokens", "domains", rate_after(steps).alias("rate"))
+        held = rated.agg(*[F.sum(tokens * F.col("rate") * p) for p in part]).first()
         missed = np.array(held, float) / row[0] - wanted
-        if np.abs(missed).max() <= tolerance:
+        errors.append(float(missed @ inverse @ missed))
+        if np.abs(missed).max() <= tolerance or (len(errors) > 5 and errors[-1] > 0.99 * errors[-5]):
             break
         steps.append(inverse @ missed)
     return steps
@@ -124,14 +167,15 @@ def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, floa
 
     Copies are the rate rounded up or down by a hash of the document, so that
     their expected number is the rate; documents drawn no time are left out.
-    Columns of these names, n_tokens and domains are replaced.
+    Columns of these two names and ``domains`` are replaced.
     """
     domains = learn_domains(docs, labels)
-    judged = stored(with_domains(docs, domains).select("n_tokens", "domains"), "domains")
-    rate = rate_after(fit_rates(judged, domains.names, targets))
+    judged = stored(docs.select(domain_posteriors("text", domains).alias("found")).select("found.*"), "domains")
+    steps = fit_rates(judged, domains.names, targets)
     chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
-    return (with_domains(docs, domains).withColumn("rate", rate)
-            .withColumn("copies", (F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long")))
+    return (docs.withColumn("domains", domain_posteriors("text", domains)["domains"])
+            .withColumn("rate", rate_after(steps))
+            .withColumn("copies", F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long"))
             .where("copies > 0"))
 
 
@@ -146,7 +190,7 @@ def document_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain posteriors and the fitted rate of every document."""
     docs = documents(spark, data_dir)
     domains = learn_domains(docs, labelled_domains(spark, data_dir))
-    judged = stored(with_domains(docs, domains).select("doc_id", "n_tokens", "domains"), "domains")
-    rate = rate_after(fit_rates(judged, domains.names, TARGETS))
+    judged = stored(docs.select("doc_id", domain_posteriors("text", domains).alias("found")).select("doc_id", "found.*"), "domains")
+    steps = fit_rates(judged, domains.names, TARGETS)
     named = [F.get("domains", F.lit(k)).alias(f"p_{name}") for k, name in enumerate(domains.names)]
-    return judged.select("doc_id", "n_tokens", *named, rate.alias("rate"))
+    return judged.select("doc_id", "n_tokens", *named, rate_after(steps).alias("rate"))
