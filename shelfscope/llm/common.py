@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,7 +87,7 @@ def hashed_words(texts: list[str], lower: bool = True) -> tuple[np.ndarray, np.n
     return hashes ^ (hashes >> np.uint64(32)), np.searchsorted(begins, starts, "right") - 1
 
 
-def chunks(texts: Iterable[str | None], most: int = 1_000_000) -> Iterator[list[str]]:
+def chunks(texts: Iterable[str | None], most: int = 250_000) -> Iterator[list[str]]:
     """Lists of whole texts (null as empty) with about ``most`` characters each, to bound a task's memory."""
     held, size = [], 0
     for text in texts:
@@ -100,6 +101,29 @@ def chunks(texts: Iterable[str | None], most: int = 1_000_000) -> Iterator[list[
         yield held
 
 
+def short_batches(spark: SparkSession, rows: int = 1_000) -> None:
+    """Send Python tasks at most ``rows`` texts at a time, unless the session has its own number.
+
+    Spark's default of 10,000 suits numbers; as many long texts may fill a worker's memory.
+    """
+    key, default = "spark.sql.execution.arrow.maxRecordsPerBatch", "10000"
+    if spark.conf.get(key, default) == default:
+        spark.conf.set(key, str(rows))
+
+
+def text_column(function: Callable[[list[str]], pd.Series | pd.DataFrame], returns: str, text: str | Column) -> Column:
+    """A column that ``function`` makes of whole texts, null ones as empty, a bounded number of characters at a time."""
+    kind = pd.DataFrame if " " in returns else pd.Series
+
+    def run(batches):
+        for texts in batches:
+            yield pd.concat([function(part) for part in chunks(texts)] or [function([])], ignore_index=True)
+
+    run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[kind]}
+    short_batches(SparkSession.active())
+    return F.pandas_udf(run, returns)(F.col(text) if isinstance(text, str) else text)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[dict[str, np.ndarray]]:
     """Columns of whole key groups from batches sorted by ``keys``, many groups at a time.
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import BASE, INVERSE, documents, powers
+from shelfscope.llm.common import BASE, INVERSE, documents, powers, text_column
 from shelfscope.sources.tables import read_any
 
 SHORTEST = 5
@@ -139,13 +139,11 @@ def benchmark_slices(items: DataFrame, slice_bytes: int = SLICE_BYTES) -> Iterat
 def benchmark_hits(text: str | Column, items: Benchmark, item_type: str = "long",
                    min_coverage: float = MIN_COVERAGE) -> Column:
     """Struct column of two arrays: the items that a text holds, and how much of each."""
-    def search(texts: pd.Series) -> pd.DataFrame:
+    def search(texts: list[str]) -> pd.DataFrame:
         hits = [items.covered(t, min_coverage) for t in texts]
         return pd.DataFrame({"items": [[k for k, _ in h] for h in hits], "coverage": [[c for _, c in h] for h in hits]})
 
-    search.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(search, f"items array<{item_type}>, coverage array<double>")(
-        F.col(text) if isinstance(text, str) else text)
+    return text_column(search, f"items array<{item_type}>, coverage array<double>", text)
 
 
 def contaminated(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import chunks, documents, remainder
+from shelfscope.llm.common import chunks, documents, remainder, short_batches, text_column
 
 UNKNOWN = "und"
 BUCKET_BITS = 17
@@ -118,6 +118,7 @@ def learn_languages(docs: DataFrame, text: str = "text", label: str = "lang",
     The sample is drawn by a hash of the text, so it is the same on every run.
     What reaches the driver is one count per label and distinct hashed trigram.
     """
+    short_batches(docs.sparkSession)
     known = docs.where(F.col(label).isNotNull() & F.col(text).isNotNull())
     sizes = {r[0]: r[1] for r in known.groupBy(label).agg(F.count(F.lit(1))).collect()}
     languages = tuple(sorted(sizes))
@@ -226,13 +227,7 @@ def language_spans(text: str | Column, model: LanguageModel, penalty: float = 12
     Spans are code point offsets, end exclusive. ``penalty`` is the evidence, in
     natural log units, that a change of language must earn.
     """
-    def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            parts = [_label(model, part, penalty) for part in chunks(texts)]
-            yield pd.concat(parts, ignore_index=True) if parts else _label(model, [], penalty)
-
-    label.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(label, SPANS)(F.col(text) if isinstance(text, str) else text)
+    return text_column(lambda texts: _label(model, texts, penalty), SPANS, text)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import chunks, documents, hashed_words, stored
+from shelfscope.llm.common import documents, hashed_words, short_batches, stored, text_column
 from shelfscope.sources.tables import read_any
 
 # Shares of tokens wanted in the mix, by domain.
@@ -65,6 +65,7 @@ def learn_domains(docs: DataFrame, labels: DataFrame, most: int = 5_000, rounds:
     same on every run. It is small enough to be sent to every task, and the
     driver gets the distinct hashed words of its documents for the regression.
     """
+    short_batches(docs.sparkSession)
     sample = (labels.where("domain IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("domain").alias("domain"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "domain")
@@ -102,17 +103,12 @@ def learn_domains(docs: DataFrame, labels: DataFrame, most: int = 5_000, rounds:
 
 def domain_posteriors(text: str | Column, domains: Domains) -> Column:
     """Struct column: ``n_tokens``, and ``domains`` with the posterior of each domain in the order of its names."""
-    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for texts in batches:
-            tokens, posteriors = [np.zeros(0, np.int64)], []
-            for part in chunks(texts):
-                docs, features, n = _features(part)
-                tokens.append(n)
-                posteriors += _posteriors(domains.weights, docs, features, len(part)).tolist() if domains.names else [[]] * len(part)
-            yield pd.DataFrame({"n_tokens": np.concatenate(tokens), "domains": posteriors})
-
-    judge.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.DataFrame]}
-    return F.pandas_udf(judge, "n_tokens long, domains array<double>")(F.col(text) if isinstance(text, str) else text)
+    def judge(texts: list[str]) -> pd.DataFrame:
+        docs, features, tokens = _features(texts)
+        posteriors = _posteriors(domains.weights, docs, features, len(texts)) if domains.names else np.zeros((len(texts), 0))
+        return pd.DataFrame({"n_tokens": tokens, "domains": list(posteriors)})
+
+    return text_column(judge, "n_tokens long, domains array<double>", text)
 
 
 def rate_after(steps: list[np.ndarray], domains: str | Column = "domains") -> Column:

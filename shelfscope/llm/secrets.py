@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import documents
+from shelfscope.llm.common import documents, short_batches, text_column
 
 KINDS = ("assign", "access", "hex", "format")
 ORDINARY = "ordinary"
@@ -218,6 +218,7 @@ def examples(docs: DataFrame, most: int = 2_000, longest: int = 200) -> DataFram
             least = heapq.nsmallest(most, values)
             yield pd.DataFrame({"kind": kind, "order": least, "value": [values[k].decode("latin-1") for k in least]})
 
+    short_batches(docs.sparkSession)
     drawn = docs.select("text").mapInPandas(draw, "kind string, order long, value string").distinct()
     rank = F.row_number().over(Window.partitionBy("kind").orderBy("order"))
     return drawn.withColumn("rank", rank).where(F.col("rank") <= most).select("kind", "value")
@@ -256,35 +257,29 @@ def spans_of(text: str | None, formats: Formats) -> list[tuple[int, int, str]]:
 
 def secret_spans(text: str | Column, formats: Formats) -> Column:
     """Struct column of three arrays: kinds, starts and ends of a text's secrets."""
-    def find(texts: pd.Series) -> pd.DataFrame:
+    def find(texts: list[str]) -> pd.DataFrame:
         spans = [spans_of(t, formats) for t in texts]
         return pd.DataFrame({"kinds": [[s[2] for s in x] for x in spans], "starts": [[s[0] for s in x] for x in spans],
                              "ends": [[s[1] for s in x] for x in spans]})
 
-    find.__annotations__ = {"texts": pd.Series, "return": pd.DataFrame}
-    return F.pandas_udf(find, SPANS)(F.col(text) if isinstance(text, str) else text)
+    return text_column(find, SPANS, text)
 
 
-def redacted(text: str | Column, formats: Formats, mask: str = "[secret]") -> Column:
+def masked(text: str, formats: Formats, mask: str = "[secret]") -> str:
     """The text with every secret replaced by ``mask``; overlapping spans are replaced together."""
-    def hide(texts: pd.Series) -> pd.Series:
-        out = []
-        for value in texts:
-            parts, at = [], 0
-            for start, end, _ in spans_of(value, formats):
-                if start >= at:
-                    parts += [value[at:start], mask]
-                at = max(at, end)
-            out.append("".join(parts) + value[at:] if parts else value)
-        return pd.Series(out, dtype=object)
-
-    hide.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(hide, "string")(F.col(text) if isinstance(text, str) else text)
+    parts, at = [], 0
+    for start, end, _ in spans_of(text, formats):
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join(parts) + text[at:]
 
 
 def redact_secrets(docs: DataFrame) -> DataFrame:
     """Documents with their secrets masked; where there is a column n_chars, it counts the new text."""
-    hidden = docs.withColumn("text", redacted("text", learn_formats(examples(docs))))
+    formats = learn_formats(examples(docs))
+    hidden = text_column(lambda texts: pd.Series([masked(t, formats) for t in texts], dtype=object), "string", "text")
+    hidden = docs.withColumn("text", F.when(F.col("text").isNotNull(), hidden))
     if "n_chars" not in docs.columns:
         return hidden
     return hidden.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import documents, sorted_groups, stored
+from shelfscope.llm.common import documents, sorted_groups, stored, text_column
 from shelfscope.llm.components import connected_components
 
 SEGMENTS = 8
@@ -56,11 +56,8 @@ def simhash(text: str | None, words: int = 4, seed: int = 42) -> int:
 
 def fingerprint(text: str | Column, words: int = 4) -> Column:
     """The 64-bit fingerprint of a text column, as a signed long."""
-    def mark(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64))
-
-    mark.__annotations__ = {"texts": pd.Series, "return": pd.Series}
-    return F.pandas_udf(mark, "long")(F.col(text) if isinstance(text, str) else text)
+    return text_column(lambda texts: pd.Series(np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64)),
+                       "long", text)
 
 
 def _budgets(max_bits: int) -> np.ndarray:

@@ -31,7 +31,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.common import scratch_path, stored
+from shelfscope.llm.common import scratch_path, short_batches, stored
 from shelfscope.sources.tables import read_any
 
 ID = "urn:page:"
@@ -72,6 +72,7 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0) -> DataFra
     Of pages with equal payloads of at least ``min_bytes`` bytes, the one with
     the smallest id is written in full and the others refer to it.
     """
+    short_batches(pages.sparkSession)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     given = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), payload.alias("payload"), F.sha1(payload).alias("digest"))
