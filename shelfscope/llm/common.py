@@ -111,13 +111,14 @@ def short_batches(spark: SparkSession, rows: int = 1_000) -> None:
         spark.conf.set(key, str(rows))
 
 
-def text_column(function: Callable[[list[str]], pd.Series | pd.DataFrame], returns: str, text: str | Column) -> Column:
-    """A column that ``function`` makes of whole texts, null ones as empty, a bounded number of characters at a time."""
+def text_column(function: Callable[[list[str]], pd.Series | pd.DataFrame], returns: str, text: str | Column,
+                most: int = 250_000) -> Column:
+    """A column that ``function`` makes of whole texts, null ones as empty, about ``most`` characters at a time."""
     kind = pd.DataFrame if " " in returns else pd.Series
 
     def run(batches):
         for texts in batches:
-            yield pd.concat([function(part) for part in chunks(texts)] or [function([])], ignore_index=True)
+            yield pd.concat([function(part) for part in chunks(texts, most)] or [function([])], ignore_index=True)
 
     run.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[kind]}
     short_batches(SparkSession.active())

@@ -227,7 +227,7 @@ def language_spans(text: str | Column, model: LanguageModel, penalty: float = 12
     Spans are code point offsets, end exclusive. ``penalty`` is the evidence, in
     natural log units, that a change of language must earn.
     """
-    return text_column(lambda texts: _label(model, texts, penalty), SPANS, text)
+    return text_column(lambda texts: _label(model, texts, penalty), SPANS, text, most=1_000_000)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_share: float = 0.5) -> DataFrame:
