@@ -21,8 +21,11 @@ from pyspark.sql import functions as F
 
 from shelfscope import rules
 from shelfscope.functions.labels import numeric_label, sentiment_group
+from shelfscope.session import reuse
 
 CUT_COLUMNS = ("numeric_labels", "lo", "hi")
+# Cut tables of up to this many keys, about 60 MB, are sent to every task.
+MAX_BROADCAST_KEYS = 1_000_000
 
 
 def _bracket(rank: Column, value: Column) -> Column:
@@ -95,8 +98,9 @@ def with_sentiment(df: DataFrame, label: str | None, keys: list[str] | None = No
     """Add the sentiment group of every row, deciding the mode per key.
 
     ``keys`` (e.g. ``["dataset_id"]``) computes cut points separately for
-    each key; the small per-key cut table is joined back, and adaptive
-    execution broadcasts it once its real size is known. With no keys the
+    each key. The per-key cut table is computed first and counted: up to
+    ``MAX_BROADCAST_KEYS`` keys it is broadcast, so that the rows and their texts
+    stay where they are; beyond that the join shuffles and splits skewed keys. With no keys the
     whole table shares one mode and its cut points are read as constants.
     """
     if label is None:
@@ -110,6 +114,9 @@ def with_sentiment(df: DataFrame, label: str | None, keys: list[str] | None = No
         group = sentiment_group(lab, numeric_label(lab), F.lit(n),
                                 F.lit(lo).cast("double"), F.lit(hi).cast("double"))
         return df.withColumn(out, group)
+    cuts = reuse(cuts)
+    if cuts.count() <= MAX_BROADCAST_KEYS:
+        cuts = F.broadcast(cuts)
     joined = df.join(cuts, keys, "left")
     group = sentiment_group(lab, numeric_label(lab), F.col("numeric_labels"), F.col("lo"), F.col("hi"))
     return joined.withColumn(out, group).drop(*CUT_COLUMNS)

@@ -1,79 +1,35 @@
 """Approximate review reports for very large tables, and any-table profiles.
 
-``approx_top_words`` keeps a Misra-Gries summary of at most ``counters``
-words per (dataset, sentiment group) inside each task, so neither memory
-nor shuffle grows with the vocabulary. Summing the per-task summaries
-under-counts every word by at most total / (counters + 1), which bounds
-the error of each reported count and guarantees that every word above that
-share is present. ``approx_sentiment_counts`` scales the counts of a seeded
+``approx_top_words`` keeps a frequent-items sketch of bounded size per (dataset,
+sentiment group), so neither memory nor shuffle grows with the vocabulary.
+``approx_sentiment_counts`` scales the counts of a seeded
 Bernoulli sample.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope import rules
 from shelfscope.operators.profiling import column_summary
-from shelfscope.operators.terms import term_occurrences, top_terms
+from shelfscope.operators.terms import term_occurrences
 from shelfscope.plans.review_reports import grouped, train_rows
 from shelfscope.sources import tables
 
-# The pandas functions below run on executors; ship them with their helpers
-# so workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GROUP = ["dataset_id", "sentiment_group"]
-SUMMARY_SCHEMA = "dataset_id STRING, sentiment_group STRING, term STRING, count BIGINT"
-
-
-def _prune(counts: dict[str, int], counters: int) -> dict[str, int]:
-    """Misra-Gries step: subtract the (counters+1)-th largest count, drop the rest."""
-    if len(counts) <= counters:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[counters]
-    return {t: c - cut for t, c in counts.items() if c > cut}
-
-
-def misra_gries(counters: int):
-    """A mapInPandas function summarizing (dataset, group, term) rows per task."""
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summaries: dict[tuple, dict[str, int]] = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            batch = pdf.groupby(GROUP + ["term"], dropna=False).size()
-            for (ds, grp, term), c in batch.items():
-                s = summaries.setdefault((ds, grp), {})
-                s[term] = s.get(term, 0) + int(c)
-            for k, s in summaries.items():
-                if len(s) > 2 * counters:
-                    summaries[k] = _prune(s, counters)
-        rows = [(ds, grp, t, c) for (ds, grp), s in summaries.items()
-                for t, c in _prune(s, counters).items()]
-        yield pd.DataFrame(rows, columns=GROUP + ["term", "count"])
-
-    return summarize
-
 
 def approx_top_words(spark: SparkSession, data_dir: str, top_n: int = rules.TOP_N,
-                     counters: int = 2000) -> DataFrame:
-    """Estimated top words per dataset and sentiment group, from bounded summaries."""
+                     tracked: int = 20_000) -> DataFrame:
+    """Estimated top words per dataset and sentiment group, from sketches of ``tracked`` words."""
     rows = grouped(tables.reviews(spark, data_dir))
-    occ = term_occurrences(rows, "text", GROUP, (1,)).select(*GROUP, "term")
-    summaries = occ.mapInPandas(misra_gries(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy(*GROUP, "term").agg(F.sum("count").alias("count"))
-    return top_terms(merged, GROUP, top_n).select(*GROUP, "term", "count")
+    words = term_occurrences(rows, "text", GROUP, (1,)).select(*GROUP, "term")
+    top = words.groupBy(*GROUP).agg(F.expr(f"approx_top_k(term, {top_n}, {tracked})").alias("top"))
+    return top.select(*GROUP, F.explode("top").alias("found")).select(
+        *GROUP, F.col("found.item").alias("term"), F.col("found.count").alias("count"))
 
 
-def approx_sentiment_counts(spark: SparkSession, data_dir: str, fraction: float = 0.01,
+def approx_sentiment_counts(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                             seed: int = rules.SAMPLE_SEED) -> DataFrame:
     """Estimated train-split rows per dataset and sentiment group from a ``fraction`` sample.
 

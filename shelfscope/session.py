@@ -89,12 +89,13 @@ def reuse(df: DataFrame) -> DataFrame:
     Spark shares an exchange between branches only when their plans are
     identical, and branches that keep different columns are not; an expensive
     input, such as a deduplicating shuffle of a large table, would then be
-    recomputed per branch. The rows are checkpointed to the shared checkpoint
-    folder instead, which also cuts the lineage so a lost executor's work
+    recomputed per branch. The rows are checkpointed at once to the shared
+    checkpoint folder instead (a later checkpoint would not serve the branches
+    of the first action), which also cuts the lineage so a lost executor's work
     restarts from here; without a checkpoint folder they are persisted.
     """
     spark = df.sparkSession
     if has_checkpoint_dir(spark):
         ensure_checkpoint_dir(spark)
-        return df.checkpoint(eager=False)
+        return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -97,8 +97,8 @@ def update_arrival_lag_stream(spark: SparkSession, data_dir: str, state_dir: str
 
     Two streaming aggregations share the feed: one counts rows, lag and
     late messages per hour; the other counts distinct update ids per hour
-    after a streaming de-duplication whose state is bounded by a watermark
-    on arrival time (redelivered copies carry the original arrival time).
+    after a streaming de-duplication, which remembers every id: a copy may
+    be delivered however late.
     """
     base = (state_dir or fresh_path(spark, "arrival_lag")).rstrip("/")
     stream = tables.stream_table(spark, data_dir, "hub_updates", max_files_per_trigger)
@@ -109,8 +109,7 @@ def update_arrival_lag_stream(spark: SparkSession, data_dir: str, state_dir: str
                                  F.max("lag").alias("max_lag_seconds"),
                                  F.sum(F.when(F.col("lag") > late_after_seconds, 1).otherwise(0))
                                  .cast("bigint").alias("late_messages")))
-    distinct = (stream.withWatermark("arrived_at", "1 day")
-                .select(hour, "update_id", "arrived_at")
+    distinct = (stream.select(hour, "update_id")
                 .dropDuplicates(["hour", "update_id"])
                 .groupBy("hour").agg(F.count(F.lit(1)).alias("distinct_ids")))
     for name, df in (("rows", rows), ("distinct", distinct)):

@@ -14,20 +14,18 @@ from shelfscope.sources import tables
 
 
 def test_approx_top_words_error_bounds(spark, sf001):
-    got = approximate.approx_top_words(spark, sf001, counters=50).toPandas()
+    got = approximate.approx_top_words(spark, sf001).toPandas()
     rows = grouped(tables.reviews(spark, sf001))
     exact = term_counts(rows, "text", ["dataset_id", "sentiment_group"], (1,)).toPandas()
-    totals = exact.groupby(["dataset_id", "sentiment_group"])["count"].sum()
-    for key, total in totals.items():
-        ex = exact[(exact.dataset_id == key[0]) & (exact.sentiment_group == key[1])]
-        ex = dict(zip(ex.term, ex["count"]))
-        rep = got[(got.dataset_id == key[0]) & (got.sentiment_group == key[1])]
-        bound = total / 51
-        for term, c in zip(rep.term, rep["count"]):
-            assert ex[term] - bound <= c <= ex[term]
-        for term, c in ex.items():
-            if c > bound + 1e-9 and c > 0.01 * total and len(rep) < 30:
-                assert term in set(rep.term)
+    for key, part in exact.groupby(["dataset_id", "sentiment_group"]):
+        counts, total = dict(zip(part.term, part["count"])), part["count"].sum()
+        found = got[(got.dataset_id == key[0]) & (got.sentiment_group == key[1])]
+        assert len(found) <= 30
+        for term, count in zip(found.term, found["count"]):
+            assert abs(counts[term] - count) <= 0.001 * total
+        frequent = sorted((c for c in counts.values() if c > 0.01 * total), reverse=True)
+        missing = {t for t, c in counts.items() if c > 0.01 * total} - set(found.term)
+        assert len(missing) <= max(0, len(frequent) - 30)
 
 
 def test_approx_label_cuts_rank_error(spark, sf001):

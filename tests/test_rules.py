@@ -185,3 +185,28 @@ def test_first_hit_keeps_earliest_term(spark):
     hits = spark.createDataFrame([(2, 1, "same/id", "amazon reviews"), (1, 5, "same/id", "product reviews")],
                                  "term_ord INT, hit_rank INT, dataset_id STRING, term STRING")
     assert [r.term for r in first_hit_per_dataset(hits).collect()] == ["product reviews"]
+
+
+def test_sentiment_cuts_leave_texts_in_place(spark):
+    from shelfscope.operators.sentiment import with_sentiment
+    rows = spark.createDataFrame([("a", str(i % 5), "text") for i in range(50)], "dataset_id string, label string, text string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = with_sentiment(rows, "label", ["dataset_id"])._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_reused_rows_are_computed_once(spark):
+    from shelfscope.session import reuse
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = reuse(spark.range(1000).mapInPandas(count, "id long"))
+    assert rows.where("id < 10").union(rows.where("id > 990")).count() == 19
+    assert seen.value == 1000

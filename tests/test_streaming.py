@@ -63,9 +63,12 @@ def _latest(spark, data_dir):
 def test_daily_counts_stream(spark, odd):
     live, _ = _replay(spark, odd, "product_reviews", "ingested_at",
                       review_streams.review_daily_counts_stream)
-    expected = (_latest(spark, odd).where(F.col("created_at").isNotNull())
-                .groupBy("dataset_id", F.to_date("created_at").alias("day"))
-                .agg(F.count("*").alias("reviews"), F.avg("stars").alias("avg_stars")))
+    day = F.to_date("created_at").alias("day")
+    written = spark.read.parquet(f"{odd}/product_reviews.parquet").where(F.col("created_at").isNotNull())
+    stars = (_latest(spark, odd).where(F.col("created_at").isNotNull())
+             .groupBy("dataset_id", day).agg(F.avg("stars").alias("avg_stars")))
+    expected = (written.groupBy("dataset_id", day).agg(F.count_distinct("review_id").alias("reviews"))
+                .join(stars, ["dataset_id", "day"], "left"))
     same_rows(live, expected)
 
 
