@@ -10,6 +10,7 @@ from shelfscope.operators.changefeed import (apply_changes, distinct_messages, l
 from shelfscope.operators.ordered import max_before
 from shelfscope.plans import triage
 from shelfscope.sources import sinks, tables
+from shelfscope.sources.buckets import merge_by_bucket
 
 
 def start_state(catalog: DataFrame) -> DataFrame:
@@ -25,33 +26,32 @@ def current_catalog(catalog: DataFrame, updates: DataFrame) -> DataFrame:
 def catalog_apply_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Current state of every dataset after merging the change feed into the snapshot.
 
-    With ``output_dir`` the state is written as ``catalog`` (rewriting it
-    gives the same table on every run over the same feed) together with
-    ``progress``, the latest applied changed_at.
+    With ``output_dir`` the state is merged into the stored table ``catalog``:
+    only hash buckets with changed datasets are rewritten, and a rerun over the
+    same feed rewrites none. ``progress`` keeps the latest applied changed_at.
     """
     updates = tables.updates(spark, data_dir)
     state = current_catalog(tables.catalog(spark, data_dir), updates)
     if output_dir is None:
         return state
     out = output_dir.rstrip("/")
-    sinks.write_table(state, f"{out}/catalog")
+    stored = merge_by_bucket(spark, state, f"{out}/catalog", "dataset_id")
     sinks.write_table(updates.agg(F.max("changed_at").alias("applied_until")), f"{out}/progress")
-    return spark.read.parquet(f"{out}/catalog")
+    return stored
 
 
 def catalog_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every version of every dataset with its validity interval.
 
-    With ``output_dir`` the history is written as ``history``; a rerun with
-    more updates rewrites it, closing the versions the new changes follow.
+    With ``output_dir`` the history is merged into the stored table ``history``;
+    a rerun with more updates, late ones included, closes the versions that the
+    new changes follow and rewrites only the hash buckets of those datasets.
     """
     start = start_state(tables.catalog(spark, data_dir))
     hist = version_history(start, distinct_messages(tables.updates(spark, data_dir)))
     if output_dir is None:
         return hist
-    path = f"{output_dir.rstrip('/')}/history"
-    sinks.write_table(hist, path)
-    return spark.read.parquet(path)
+    return merge_by_bucket(spark, hist, f"{output_dir.rstrip('/')}/history", "dataset_id")
 
 
 def catalog_update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,6 @@ def shortlist_refresh(spark: SparkSession, data_dir: str, output_dir: str | None
     fresh = refreshed_shortlist(spark, data_dir).select(*triage.SHORTLIST_COLUMNS)
     if output_dir is None:
         return fresh
-    from shelfscope.sources.buckets import merge_by_bucket
     return merge_by_bucket(spark, fresh, f"{output_dir.rstrip('/')}/shortlist", "dataset_id")
 
 

@@ -1,8 +1,25 @@
-"""Bucketed tables that start empty."""
+"""Bucketed tables: empty starts, and updates that leave other buckets unwritten."""
 
 from __future__ import annotations
 
-from shelfscope.sources.buckets import merge_by_bucket
+import shutil
+import tempfile
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
+
+from shelfscope.plans import feed
+from shelfscope.sources.buckets import day_bucket, merge_by_bucket, read_bucketed, upsert_buckets
+from tests.streams import same_rows
+
+
+def _files(path: str) -> dict[str, set[str]]:
+    """Data files by bucket folder."""
+    found: dict[str, set[str]] = {}
+    for f in Path(path).glob("_bucket=*/*.parquet"):
+        found.setdefault(f.parent.name, set()).add(f.name)
+    return found
 
 
 def test_empty_table_is_read_back_and_filled_later(spark, out_dir):
@@ -10,3 +27,55 @@ def test_empty_table_is_read_back_and_filled_later(spark, out_dir):
     path = f"{out_dir}/table"
     assert merge_by_bucket(spark, rows.limit(0), path, "id").collect() == []
     assert sorted(map(tuple, merge_by_bucket(spark, rows, path, "id").collect())) == [("a", 1), ("b", 2)]
+
+
+def test_upsert_rewrites_only_the_days_it_names(spark, out_dir):
+    path = f"{out_dir}/table"
+    schema = "id string, at string, gone boolean"
+
+    def apply(*rows):
+        df = spark.createDataFrame(list(rows), schema).withColumn("at", F.to_timestamp("at"))
+        upsert_buckets(spark, df, path, ["id"], bucket=day_bucket("at"), delete_col="gone")
+
+    apply(("a", "2024-01-01", False), ("b", "2024-01-02", False), ("c", "2024-01-03", False),
+          (None, None, False))
+    before = _files(path)
+    # "b" moves to a later day and leaves its own one empty; the row without a key is replaced.
+    moved = [("b", "2024-01-02", True), ("b", "2024-01-03", False), (None, None, True), (None, None, False)]
+    for _ in range(2):
+        apply(*moved)
+        got = read_bucketed(spark, path).select("id", F.date_format("at", "dd")).collect()
+        assert sorted(map(str, map(tuple, got))) == ["('a', '01')", "('b', '03')", "('c', '03')", "(None, None)"]
+    after = _files(path)
+    assert [k for k in before if before[k] == after[k]] == ["_bucket=19723"]
+
+
+def test_upsert_computes_each_row_once(spark, out_dir):
+    path = f"{out_dir}/table"
+    upsert_buckets(spark, spark.range(100), path, ["id"])
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    upsert_buckets(spark, spark.range(50, 150).mapInPandas(count, "id long"), path, ["id"])
+    assert seen.value == 100
+    assert read_bucketed(spark, path).count() == 150
+
+
+@pytest.mark.parametrize("job,table", [(feed.catalog_apply_updates, "catalog"), (feed.catalog_history, "history")])
+def test_feed_merges_into_the_stored_table(spark, sf0001, out_dir, job, table):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    shutil.copy(f"{sf0001}/hub_datasets.parquet", folder)
+    updates = spark.read.parquet(f"{sf0001}/hub_updates.parquet")
+    # The changes of one dataset come later than all others, some of them with earlier times.
+    last = feed.catalog_history(spark, sf0001).orderBy(F.desc("version"), "dataset_id").first().dataset_id
+    updates.where(F.col("dataset_id") != last).write.parquet(f"{folder}/hub_updates.parquet")
+    job(spark, folder, output_dir=out_dir)
+    before = _files(f"{out_dir}/{table}")
+    for _ in range(2):
+        same_rows(job(spark, sf0001, output_dir=out_dir), job(spark, sf0001))
+        after = _files(f"{out_dir}/{table}")
+        assert len([k for k in after if before.get(k) != after[k]]) == 1

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import tempfile
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.plans import feed, loading
+from shelfscope.sources.buckets import day_bucket, month_bucket
 from shelfscope.streaming import catalog_streams, review_streams
 from tests.streams import chunked_copy, release, same_rows
 
@@ -48,11 +50,11 @@ def test_replayed_feed_changes_nothing(spark, sf001):
     assert sorted(map(str, first)) == sorted(map(str, again))
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_ingest_stream_equals_review_load(spark, request, folder):
+@pytest.mark.parametrize("folder,stored_by", [("sf0001", day_bucket), ("sf001", month_bucket), ("odd", month_bucket)])
+def test_ingest_stream_equals_review_load(spark, request, folder, stored_by):
     data_dir = request.getfixturevalue(folder)
     live, _ = _replay(spark, data_dir, "product_reviews", "ingested_at",
-                      review_streams.review_ingest_stream)
+                      partial(review_streams.review_ingest_stream, stored_by=stored_by))
     same_rows(live, loading.review_load(spark, data_dir))
 
 
