@@ -23,11 +23,15 @@ def _present(c: Column, dt: T.DataType) -> Column:
 
 
 def _comparable(c: Column, dt: T.DataType) -> Column:
-    """A form of the value that distinct counting can compare by content."""
+    """A short form of the value that distinct counting can compare by content.
+
+    Texts longer than a digest are counted by their SHA-256, so that whole
+    texts are not shuffled; no shorter text can equal one of these digests.
+    """
     s = dt.simpleString()
     if "map<" in s or "variant" in s:
-        return F.to_json(c)
-    return c
+        c, s = F.to_json(c), "string"
+    return F.when(F.length(c) < 64, c).otherwise(F.sha2(c, 256)) if s == "string" else c
 
 
 def column_summary(df: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:

@@ -1,14 +1,16 @@
 """Catalog search: match every term against the catalog in one scan.
 
 A term matches a catalog row when each white-space-separated word of the
-lowercased term occurs in the lowercased dataset id. The terms table is a
-short parameter list, so it is broadcast and the catalog is scanned once
-for all terms (a broadcast nested-loop join); hits are then limited per
-term with a per-term top-k that Spark pre-limits before the shuffle.
+lowercased term occurs in the lowercased dataset id. The terms are broadcast
+in slices of bounded size, and the catalog is scanned once per slice (one scan
+for any usual list of terms, a broadcast nested-loop join); hits are then
+limited per term with a per-term top-k that is applied before the shuffle too.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,8 +18,10 @@ from pyspark.sql import functions as F
 from shelfscope import rules
 from shelfscope.functions.text import split_words
 
-# Terms are broadcast to every task; the list must stay this small.
+# About this many terms are broadcast to every task at a time.
 MAX_TERMS = 10_000
+# Spark limits rows per term before the shuffle by itself up to this limit.
+SPARK_PRE_LIMIT = 1_000
 
 
 def default_terms(spark: SparkSession, terms=rules.SEARCH_TERMS,
@@ -27,28 +31,30 @@ def default_terms(spark: SparkSession, terms=rules.SEARCH_TERMS,
     return spark.createDataFrame(rows, "term_ord BIGINT, term STRING, hit_limit INT")
 
 
-def _checked_terms(terms: DataFrame, max_terms: int) -> tuple[DataFrame, int]:
-    """Verify the terms table is small enough to broadcast; return it and its largest limit."""
-    stats = terms.agg(F.count(F.lit(1)).alias("n"), F.max("hit_limit").alias("m")).first()
-    if stats["n"] > max_terms:
-        raise ValueError(f"{stats['n']} search terms exceed the broadcast bound of {max_terms}")
-    return terms, int(stats["m"] or 0)
-
-
-def catalog_search(catalog: DataFrame, terms: DataFrame, max_terms: int = MAX_TERMS,
+def catalog_search(catalog: DataFrame, terms: DataFrame | None = None, max_terms: int = MAX_TERMS,
                    id_col: str = "id", order_col: str = "catalog_pos") -> DataFrame:
     """All catalog rows each term finds, limited to the term's ``hit_limit``.
 
     Returns the catalog columns plus ``term_ord``, ``term`` (as stored) and
     ``hit_rank`` (1 = earliest ``order_col``). A term with no words finds
-    nothing. A dataset listed twice can be hit twice by one term.
+    nothing. A dataset listed twice can be hit twice by one term. Without
+    ``terms`` the library's own list is searched.
     """
-    terms, max_limit = _checked_terms(terms, max_terms)
+    terms = default_terms(catalog.sparkSession) if terms is None else terms
+    stats = terms.agg(F.count(F.lit(1)).alias("n"), F.max("hit_limit").alias("m")).first()
+    max_limit, slices = int(stats["m"] or 0), max(1, -(-stats["n"] // max_terms))
     words = (terms.select("term_ord", "term", "hit_limit", split_words("term").alias("_words"))
              .where(F.size("_words") > 0))
     lowered = catalog.withColumn("_id_lower", F.lower(F.col(id_col)))
     cond = F.forall(F.col("_words"), lambda w: F.col("_id_lower").contains(w))
-    matched = lowered.join(F.broadcast(words), cond, "inner")
+    parts = [words] if slices == 1 else [
+        words.where(F.pmod(F.xxhash64("term_ord"), F.lit(slices)) == i) for i in range(slices)]
+    matched = reduce(DataFrame.unionByName, [lowered.join(F.broadcast(part), cond) for part in parts])
+    if max_limit > SPARK_PRE_LIMIT:
+        # The hits of one term are limited in many tasks first, so that no task gets them all.
+        share = Window.partitionBy("term_ord", F.pmod(F.xxhash64(order_col, id_col), F.lit(64)))
+        matched = (matched.withColumn("_early", F.row_number().over(share.orderBy(order_col, id_col)))
+                   .where(F.col("_early") <= F.col("hit_limit")).drop("_early"))
     rank = F.row_number().over(Window.partitionBy("term_ord").orderBy(order_col, id_col))
     return (matched.withColumn("hit_rank", rank)
             # The literal bound lets Spark keep only the top rows of each

@@ -166,9 +166,10 @@ def review_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     row per version (same content apart from ingested_at) with its copies
     and distinct ingest times, then one row per review id. Both steps combine
     inside each task before shuffling, so an id with very many copies is
-    reduced to its versions before it reaches a single task.
+    reduced to its versions before it reaches a single task. Texts are
+    compared by their SHA-256 and never shuffled.
     """
-    r = tables.reviews(spark, data_dir)
+    r = tables.reviews(spark, data_dir).withColumn("text", F.sha2("text", 256))
     content = [c for c in r.columns if c != "ingested_at"]
     versions = r.groupBy(*content).agg(
         F.count(F.lit(1)).alias("_copies"),
