@@ -208,6 +208,26 @@ def test_passages_with_changes(spark, no_docs):
     assert passages.repeated_passages(no_docs).count() == 0
 
 
+def test_passages_with_many_changes(spark):
+    # Made-up texts: every twelfth, eighth and sixth word differs.
+    rows = []
+    for i, (words, every) in enumerate([(60, 12), (100, 8), (100, 6)] * 5):
+        shared = prose(300 + i, words).split()
+        changed = [f"other{j}" if j % every == every // 2 else w for j, w in enumerate(shared)]
+        rows += [(i, f"{prose(400 + i, 70)} {' '.join(shared)} {prose(500 + i, 40)}"),
+                 (100 + i, f"{prose(600 + i, 30)} {' '.join(changed)} {prose(700 + i, 80)}")]
+    found = {r.doc_id: r for r in passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sorted(found) == list(range(100, 115))
+    assert all(r.other_id == i - 100 and r.start - 30 < 8 and r.end - r.start > 50 for i, r in found.items())
+
+
+def test_long_passages_far_apart(spark):
+    one, two = prose(51, 300), prose(52, 60)
+    rows = [(1, f"{one} {prose(1, 900)} {two}"), (2, f"{one} {prose(2, 300)} {two}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end, r.other_start) for r in found) == [(0, 300, 0), (600, 660, 1200)]
+
+
 def test_common_words_is_a_longest_common_subsequence():
     assert passages.common_words(list("AGCATXY"), list("GACXAY")) == 4
 
