@@ -221,6 +221,14 @@ def test_passages_with_many_changes(spark):
     assert all(r.other_id == i - 100 and r.start - 30 < 8 and r.end - r.start > 50 for i, r in found.items())
 
 
+def test_passages_whose_parts_occur_elsewhere(spark):
+    one, two = prose(31, 30), prose(32, 30)
+    rows = [(1, f"{prose(1, 40)} {one} {prose(2, 40)}"), (2, f"{prose(3, 40)} {two} {prose(4, 40)}"),
+            (3, f"{prose(5, 40)} {one} {two} {prose(6, 40)}"), (4, f"{prose(7, 20)} {one} {two} {prose(8, 40)}")]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [tuple(r) for r in found] == [(4, 3, 20, 80, 40, 100, 1.0)]
+
+
 def test_long_passages_far_apart(spark):
     one, two = prose(51, 300), prose(52, 60)
     rows = [(1, f"{one} {prose(1, 900)} {two}"), (2, f"{one} {prose(2, 300)} {two}")]
