@@ -236,6 +236,13 @@ def test_long_passages_far_apart(spark):
     assert sorted((r.start, r.end, r.other_start) for r in found) == [(0, 300, 0), (600, 660, 1200)]
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    shared = prose(41, 60)
+    rows = [(1, f"{prose(1, 40)} {shared} {prose(2, 40)}"), (2, " ".join([prose(3, 20), shared, prose(4, 90), shared, prose(5, 90), shared]))]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.start, r.end, r.other_start) for r in found) == [(20, 80, 40), (170, 230, 40), (320, 380, 40)]
+
+
 def test_common_words_is_a_longest_common_subsequence():
     assert passages.common_words(list("AGCATXY"), list("GACXAY")) == 4
 
