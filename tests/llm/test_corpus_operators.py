@@ -266,6 +266,14 @@ def test_scores_are_probabilities(spark, docs, no_docs, tmp_path):
     assert math.isclose(total, 1.0, rel_tol=1e-5)
 
 
+def test_sampled_texts_are_distinct(spark):
+    rows = [("often",)] * 500 + [(None,), ("",)] + [(f"text {i}",) for i in range(40)]
+    texts = spark.createDataFrame(rows, "text string")
+    drawn = scoring.sampled_texts(texts, 10)
+    assert len(drawn) == len(set(drawn)) == 10 and set(drawn) < {r[0] for r in rows}
+    assert len(scoring.sampled_texts(texts, 100)) == 41 and scoring.sampled_texts(texts.limit(0), 10) == []
+
+
 def test_hashed_words_split_at_ascii_space_only():
     hashes, owner = hashed_words(["A b c a", "", "a"])
     assert owner.tolist() == [0, 0, 0, 2] and hashes[0] == hashes[2] == hashes[3] != hashes[1]
