@@ -4,8 +4,8 @@ Three patterns find assigned values, access keys and long hexadecimal strings.
 The values they find, or any labelled ones, then teach probabilistic automata:
 the values of a kind form a prefix tree, whose states are merged where their
 outgoing frequencies agree within a Hoeffding bound. Another automaton learns the
-other long strings of the corpus. Every long string that no pattern covers is a
-candidate, and is reported as ``format`` where a credential automaton explains it
+other long strings of the corpus. Every long string, or part of one, that no pattern
+covers is a candidate, and is reported as ``format`` where a credential automaton explains it
 better than the ordinary one by ``min_evidence``.
 
 Spans are code point offsets, end exclusive. Defined cases: null, empty and blank
@@ -44,6 +44,7 @@ def _members(pattern: bytes) -> bytes:
 
 
 HEX = _members(rb"0-9a-f")
+SEPARATORS = (b"/", b"+", b"_", b".", b"=", b"-")
 VALUE = _members(rb"A-Za-z0-9+/_.=-")
 # Characters by class, with the number of characters in each; others stand for themselves.
 CLASSES = {b"0": b"0-9", b"a": b"a-f", b"g": b"g-z", b"A": b"A-F", b"G": b"G-Z"}
@@ -80,15 +81,25 @@ def pattern_spans(data: bytes) -> list[tuple[int, int, str, int]]:
     return sorted(out, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def other_strings(data: bytes, spans: list[tuple[int, int, str, int]]) -> Iterator[tuple[int, int]]:
-    """Long strings of credential characters that touch no span."""
-    ordered, at, reach = spans, 0, 0
+def other_strings(data: bytes, spans: list[tuple[int, int, str, int]], parts: bool = False) -> Iterator[tuple[int, int]]:
+    """Long strings of credential characters that touch no span; with ``parts``, also what spans leave of the others.
+
+    A sign that separates such a part from a span belongs to neither.
+    """
+    at, reach = 0, 0
     for start, end in _runs(data, VALUE, LEAST["format"]):
-        while at < len(ordered) and ordered[at][0] < end:
-            reach = max(reach, ordered[at][1])
+        left, free = [], max(start, reach)
+        while at < len(spans) and spans[at][0] < end:
+            left.append((free, spans[at][0]))
+            reach = max(reach, spans[at][1])
+            free = max(free, reach)
             at += 1
-        if reach <= start:
-            yield start, end
+        for a, b in [*left, (free, end)]:
+            if (a, b) != (start, end):
+                a += a > start and data[a:a + 1] in SEPARATORS
+                b -= b < end and data[b - 1:b] in SEPARATORS
+            if b - a >= LEAST["format"] and (parts or (a, b) == (start, end)):
+                yield a, b
 
 
 class Automaton:
@@ -251,7 +262,7 @@ def spans_of(text: str | None, formats: Formats) -> list[tuple[int, int, str]]:
     """All spans (start, end, kind) of a text, by start and kind."""
     data = characters(text)
     spans = pattern_spans(data)
-    more = [(a, b, "format", a) for a, b in other_strings(data, spans) if formats.is_credential(data[a:b])]
+    more = [(a, b, "format", a) for a, b in other_strings(data, spans, parts=True) if formats.is_credential(data[a:b])]
     return [s[:3] for s in sorted(spans + more, key=lambda s: (s[0], KINDS.index(s[2])))]
 
 

@@ -157,6 +157,17 @@ def test_secrets(spark, docs, no_docs):
     assert secrets.redact_secrets(no_docs).columns == no_docs.columns
 
 
+def test_secrets_joined_to_others():
+    # Every credential here is made up for the test.
+    rng = random.Random(2)
+    keys = ["".join(rng.choices("0123456789abcdef", k=20)) for _ in range(300)]
+    formats = secrets.Formats([("hex", k) for k in keys] + [("ordinary", prose(i, 9).replace(" ", "")[:30]) for i in range(300)])
+    access = f"AKIA{'A1' * 8}"
+    for text in (f"{access}/{keys[0]}", f"{keys[0]}/{access}", f"x {keys[0]}.{access}/{keys[1]} y"):
+        found = {(text[a:b], kind) for a, b, kind in secrets.spans_of(text, formats)}
+        assert found == {(access, "access")} | {(k, "format") for k in keys[:2] if k in text}
+
+
 def test_rates_meet_the_targets(spark, docs, no_docs):
     texts = [(i, prose(i, 40) + (" rude vile" if i % 4 == 0 else " kind calm"), "bad" if i % 4 == 0 else "fine") for i in range(200)]
     asked = spark.createDataFrame(texts, "doc_id long, text string, domain string")
