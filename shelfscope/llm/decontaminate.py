@@ -17,6 +17,7 @@ alike; of items with one text, each is reported.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,11 +33,18 @@ MIN_COVERAGE = 0.5
 SLICE_BYTES = 16_000_000
 # ASCII letters and digits stay; other ASCII characters separate words.
 SEPARATED = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese are written without spaces; each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff"
+                      "\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff]")
+THEIR_MARKS = re.compile("[\u3000-\u3004\u3008-\u303f\uff01-\uff0f\uff1a-\uff20\uff3b-\uff40\uff5b-\uff65]")
 
 
 def words(text: str | None) -> list[bytes]:
-    """Lower-case words without ASCII punctuation."""
-    return (text or "").lower().encode("utf-8", "surrogatepass").translate(SEPARATED).split()
+    """Lower-case words without ASCII punctuation, and single characters of scripts without spaces."""
+    text = (text or "").lower()
+    if not text.isascii():
+        text = UNSPACED.sub(r" \g<0> ", THEIR_MARKS.sub(" ", text))
+    return text.encode("utf-8", "surrogatepass").translate(SEPARATED).split()
 
 
 def run_hashes(ids: np.ndarray, length: int) -> np.ndarray:

@@ -136,6 +136,14 @@ def test_decontamination_finds_reordered_items(spark, docs, no_docs):
     assert decontaminate.contaminated(no_docs, items).count() == 0
 
 
+def test_items_in_scripts_without_spaces():
+    items = decontaminate.Benchmark([(1, "水在多少度时会沸腾？"), (2, "น้ำเดือดที่อุณหภูมิเท่าไร"), (3, "水は何度で沸騰しますか。")])
+    for key, text in ((1, "题目：水在多少度时会沸腾,请回答"), (2, "ถาม น้ำเดือดที่อุณหภูมิเท่าไร ตอบ"), (3, "質問「水は何度で沸騰しますか」です")):
+        assert items.covered(text, 0.5) == [(key, 1.0)]
+    assert items.covered("今天天气很好，我们去公园散步。", 0.5) == []
+    assert decontaminate.words("Über, ſtraße!") == ["über".encode(), "ſtraße".encode()]
+
+
 def test_tiles_are_longest_first():
     text, item = np.array([1, 2, 3, 4, 5, 6, 9, 7, 8, 1, 2, 3]), np.array([7, 8, 1, 2, 3, 4, 5, 6])
     assert decontaminate.tile(text, item, 2) == [(0, 2, 6), (7, 0, 2)]
