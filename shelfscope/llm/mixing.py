@@ -159,20 +159,17 @@ def fit_rates(judged: DataFrame, names: tuple[str, ...], targets: Mapping[str, f
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float]) -> DataFrame:
-    """Documents of the mix, with ``rate`` and ``copies``, how often each is to be used.
+    """Documents of the mix, with ``rate``, how often each is to be used on average.
 
-    Copies are the rate rounded up or down by a hash of the document, so that
-    their expected number is the rate; documents drawn no time are left out.
-    Columns of these two names and ``domains`` are replaced.
+    Every document with a positive rate is returned; whoever reads the mix draws
+    from it by the rate. Columns named ``rate`` and ``domains`` are replaced.
     """
     domains = learn_domains(docs, labels)
     judged = stored(docs.select(domain_posteriors("text", domains).alias("found")).select("found.*"), "domains")
     steps = fit_rates(judged, domains.names, targets)
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / float(1 << 20)
     return (docs.withColumn("domains", domain_posteriors("text", domains)["domains"])
             .withColumn("rate", rate_after(steps))
-            .withColumn("copies", F.floor("rate") + (chance < F.col("rate") - F.floor("rate")).cast("long"))
-            .where("copies > 0"))
+            .where("rate > 0"))
 
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -186,6 +186,8 @@ def test_rates_meet_the_targets(spark, docs, no_docs):
     total = sum(r.n_tokens for r in rows)
     assert all(r.rate >= 0 for r in rows)
     assert abs(sum(r.n_tokens * r.rate * r.domains[0] for r in rows) / total - 0.1) < 0.002
+    mixed = mixing.mix_documents(asked.select("doc_id", "text"), asked.select("doc_id", "domain"), {"bad": 0.1, "fine": 0.9})
+    assert mixed.count() == sum(r.rate > 0 for r in rows) and mixed.where("rate < 1").count() > 0
     none = asked.select("doc_id", "domain").limit(0)
     assert mixing.mix_documents(docs, none, {"bad": 1.0}).count() == docs.count()
     assert mixing.mix_documents(no_docs, none, {"bad": 1.0}).count() == 0

@@ -15,5 +15,5 @@ def test_stages_keep_their_columns_and_shrink_the_corpus(spark, sf0001):
         after = docs.count()
         assert 0 < after <= before
         before = after
-    assert docs.where("copies < 1 OR rate < 0").count() == 0
+    assert docs.where("rate IS NULL OR rate <= 0").count() == 0
     assert docs.groupBy("doc_id").count().where("count > 1").count() == 0
