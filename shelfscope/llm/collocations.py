@@ -32,9 +32,11 @@ from shelfscope.llm.common import BASE, INVERSE, documents, powers, short_batche
 LONGEST = 5
 SHARDS = 16
 HELD = 250_000                       # words a task counts before it passes them on
-CHARACTERS = 4_000_000               # text a task turns into stripes at once
+CHARACTERS = 8_000_000               # text a task turns into stripes at once
 STRETCH = 250_000
 FILTER_BITS = 27                     # 16 MB, sent to every worker
+END = "\n"                           # follows a prefix where no frequent phrase goes on
+STRIPE = ["lang", "prefix", "shard", "once", "more", "counts"]
 MIX = np.uint64(0xD6E8FEB86659FD93)
 _PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
@@ -103,11 +105,18 @@ def bit_table(phrases: DataFrame, size: int, bits: int = FILTER_BITS) -> bytes:
     return bytes(table)
 
 
-def followers(words: Words, size: int, table: np.ndarray, shards: int) -> pd.DataFrame:
-    """The stripes of some texts: for each prefix of ``size`` words and shard the next words and their counts.
+def common_prefixes(phrases: DataFrame, size: int, total: int, share: int = 10_000) -> np.ndarray:
+    """Hashes of the phrases that make up over one ``share``-th of all words each; there can't be more than ``share``."""
+    rows = phrases.where(F.col("n") * share > total).select("lang", "phrase").collect()
+    return Words([r["lang"] for r in rows], [r["phrase"].encode() for r in rows]).phrases(size)[::size]
+
+
+def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, shards: int) -> pd.DataFrame:
+    """The stripes of some texts: for each prefix of ``size`` words the next words and their counts.
 
     Only prefixes in the bit table count, and next words that end a phrase in
-    it; others, and the end of a piece, are the empty word.
+    it; others, and the end of a piece, are END. Words seen once are listed
+    apart, without a count. A common prefix has a stripe for each shard.
     """
     heads = words.phrases(size)
     at = heads >> np.uint64(64 - (8 * len(table) - 1).bit_length())
@@ -115,25 +124,25 @@ def followers(words: Words, size: int, table: np.ndarray, shards: int) -> pd.Dat
                       np.zeros(size, bool))
     first = np.flatnonzero(known)
     if not len(first):
-        return pd.DataFrame(columns=["lang", "prefix", "shard", "next", "counts"])
+        return pd.DataFrame(columns=STRIPE)
     after = np.minimum(first + size, len(heads) - 1)
     follows = known[first + 1] & (words.piece[after] == words.piece[first])
     following = np.where(follows, words.hashes[after], np.uint64(0))
     _, some, counts = np.unique((heads[first] ^ (heads[first] >> np.uint64(31))) * MIX + following,
                                 return_index=True, return_counts=True)
-    shard = following[some] % np.uint64(shards)
-    order = np.lexsort([shard, heads[first[some]]])
-    some, counts, shard = some[order], counts[order], shard[order].astype(np.int32)
+    shard = np.where(np.isin(heads[first[some]], common), following[some] % np.uint64(shards), 0).astype(np.int32)
+    order = np.lexsort([counts == 1, shard, heads[first[some]]])
+    some, counts, shard = some[order], counts[order], shard[order]
     first, after, follows = first[some], after[some], follows[some]
-    nexts = [words.string(a) if ok else "" for a, ok in zip(after.tolist(), follows.tolist())]
-    cuts = np.flatnonzero((np.diff(heads[first]) != 0) | (np.diff(shard) != 0)) + 1
-    begins = np.append(0, cuts)[:len(first)]
-    ends = np.append(begins[1:], len(first)).tolist()
+    nexts = [words.string(a) if ok else END for a, ok in zip(after.tolist(), follows.tolist())]
+    begins = np.append(0, np.flatnonzero((np.diff(heads[first]) != 0) | (np.diff(shard) != 0)) + 1)
+    ends, singles = np.append(begins[1:], len(first)), begins + np.add.reduceat(counts > 1, begins, dtype=np.int64)
+    cuts = list(zip(begins.tolist(), singles.tolist(), ends.tolist()))
     return pd.DataFrame({
         "lang": [words.langs[t] for t in words.text[first[begins]].tolist()],
         "prefix": [words.string(a, size) for a in first[begins].tolist()], "shard": shard[begins],
-        "next": [" ".join(nexts[a:b]) for a, b in zip(begins.tolist(), ends)],
-        "counts": [counts[a:b] for a, b in zip(begins.tolist(), ends)]})
+        "once": [" ".join(nexts[b:c]) for _, b, c in cuts], "more": [" ".join(nexts[a:b]) for a, b, _ in cuts],
+        "counts": [counts[a:b] for a, b, _ in cuts]})
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -156,7 +165,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
-def stripes(docs: DataFrame, size: int, bits: bytes, least: int, shards: int = SHARDS) -> DataFrame:
+def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least: int, shards: int = SHARDS) -> DataFrame:
     """Merged stripes of all frequent prefixes of ``size`` words.
 
     Rows (lang, prefix, total, extensions) per shard; ``extensions`` holds the
@@ -172,31 +181,33 @@ def stripes(docs: DataFrame, size: int, bits: bytes, least: int, shards: int = S
                 texts.append(pieces(text))
                 held += len(texts[-1])
                 if held >= CHARACTERS:
-                    yield followers(Words(langs, texts), size, table, shards)
+                    yield followers(Words(langs, texts), size, table, common, shards)
                     langs, texts, held = [], [], 0
         if texts:
-            yield followers(Words(langs, texts), size, table, shards)
+            yield followers(Words(langs, texts), size, table, common, shards)
 
     def merge(batches):
         key, merged = None, Counter()
         for batch in batches:
             found = []
-            for lang, prefix, shard, words, counts in zip(*(batch[c] for c in batch.columns)):
+            for lang, prefix, shard, once, more, counts in zip(*(batch[c] for c in batch.columns)):
                 if (lang, prefix, shard) != key:
                     found.append((key, merged))
                     key, merged = (lang, prefix, shard), Counter()
-                for word, n in zip(words.split(" "), counts.tolist()):
+                if once:
+                    merged.update(once.split(" "))
+                for word, n in zip(more.split(" "), counts.tolist()):
                     merged[word] += n
             yield summed(found)
         yield summed([(key, merged)])
 
     def summed(found):
         return pd.DataFrame([(key[0], key[1], sum(stripe.values()),
-                              [{"word": w, "n": n} for w, n in stripe.items() if n >= least and w])
+                              [{"word": w, "n": n} for w, n in stripe.items() if n >= least and w != END])
                              for key, stripe in found if key], columns=["lang", "prefix", "total", "extensions"])
 
     keys = ["lang", "prefix", "shard"]
-    return (docs.mapInPandas(count, "lang string, prefix string, shard int, next string, counts array<long>")
+    return (docs.mapInPandas(count, "lang string, prefix string, shard int, once string, more string, counts array<int>")
             .repartition(*keys).sortWithinPartitions(*keys)
             .mapInPandas(merge, "lang string, prefix string, total long, extensions array<struct<word string, n long>>"))
 
@@ -221,9 +232,11 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2_000) -> DataFra
     short_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(word_counts(docs), "word-counts")
+    total = words.agg(F.sum("n")).first()[0] or 0
     frequent, merged = words.where(F.col("n") >= least), []
     for size in range(1, LONGEST):
-        merged.append(stored(stripes(docs, size, bit_table(frequent, size), least), f"stripes-{size}"))
+        common = common_prefixes(frequent, size, total)
+        merged.append(stored(stripes(docs, size, bit_table(frequent, size), common, least), f"stripes-{size}"))
         frequent = merged[-1].select("lang", "prefix", F.inline("extensions")).select(
             "lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "n")
     return ranked(scores(reduce(DataFrame.unionByName, merged), words.groupBy("lang").agg(F.sum("n").alias("n"))), top)
