@@ -6,15 +6,17 @@ positive and labels at or below the 0.35 quantile negative. Otherwise
 labels are matched against word patterns. Without a label column every
 row is 'unknown'.
 
-Exact quantiles are computed from per-value counts: rows are first
-collapsed to (key, value, count) with map-side partial aggregation, then a
-running sum over each key's distinct values locates the two ranks that
-bracket each quantile. Memory per key is bounded by its distinct values,
-not its rows, and the sort spills when it must.
+Exact quantiles are found by narrowing. Rows are first collapsed to (key,
+value, count) with map-side partial aggregation, and these counts are added up
+per value range. The ranges that hold the wanted ranks follow from a running sum
+over each key's ranges; only the values inside them are sorted. No task sees all
+distinct values of a key, however many labels a dataset has.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -28,9 +30,14 @@ CUT_COLUMNS = ("numeric_labels", "lo", "hi")
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-def _bracket(rank: Column, value: Column) -> Column:
-    """The value whose run of ranks [start, end) holds ``rank``."""
-    return F.max(F.when((F.col("_start") <= rank) & (rank < F.col("_end")), value))
+def value_range(value: Column) -> Column:
+    """The number of a value's range: 256 ranges for each doubling, ascending with the value."""
+    scaled = (F.log2(F.abs(value)) + F.lit(1_100)) * F.lit(256)
+    return F.when(value == 0, F.lit(0)).otherwise(F.floor(F.signum(value) * scaled)).cast("long")
+
+
+def _holds(rank: Column) -> Column:
+    return (F.col("_start") <= rank) & (rank < F.col("_end"))
 
 
 def _interpolate(a: Column, b: Column, t: Column) -> Column:
@@ -50,20 +57,32 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     key_cols = list(keys) or ["_all"]
     base = df if keys else df.withColumn("_all", F.lit(0))
     counts = (base.where(F.col(value).isNotNull())
-              .groupBy(*key_cols, value).agg(F.count(F.lit(1)).alias("_c")))
-    per_key = Window.partitionBy(*key_cols)
-    running = per_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (counts.withColumn("_end", F.sum("_c").over(running))
-              .withColumn("_n", F.sum("_c").over(per_key))
-              .withColumn("_start", F.col("_end") - F.col("_c")))
-    aggs = [F.max("_n").alias("n")]
+              .groupBy(*key_cols, value).agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_range", value_range(F.col(value).cast("double"))))
+    aggs, wanted = [F.max("_n").alias("n")], F.lit(False)
     for q, name in zip(quantiles, names):
         h = (F.col("_n") - F.lit(1)).cast("double") * F.lit(q)
         i = F.floor(h)
         nxt = F.least(i + F.lit(1), F.col("_n") - F.lit(1))
-        aggs += [_bracket(i, F.col(value)).alias(f"_{name}_a"),
-                 _bracket(nxt, F.col(value)).alias(f"_{name}_b"),
+        wanted = wanted | _holds(i) | _holds(nxt)
+        aggs += [F.max(F.when(_holds(i), F.col(value))).alias(f"_{name}_a"),
+                 F.max(F.when(_holds(nxt), F.col(value))).alias(f"_{name}_b"),
                  F.max(h - i).alias(f"_{name}_t")]
+
+    def running(of: str, partition: list[str], order: str) -> Column:
+        return F.sum(of).over(Window.partitionBy(*partition).orderBy(order)
+                              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    ranges = (counts.groupBy(*key_cols, "_range").agg(F.sum("_c").alias("_rows"))
+              .withColumn("_n", F.sum("_rows").over(Window.partitionBy(*key_cols)))
+              .withColumn("_end", running("_rows", key_cols, "_range"))
+              .withColumn("_start", F.col("_end") - F.col("_rows")).where(wanted)
+              .select(*[F.col(k).alias(f"_of_{k}") for k in key_cols], F.col("_range").alias("_in"),
+                      F.col("_start").alias("_before"), "_n"))
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in key_cols])
+    ranked = (counts.join(ranges, same & (F.col("_range") == F.col("_in")))
+              .withColumn("_end", F.col("_before") + running("_c", [*key_cols, "_range"], value))
+              .withColumn("_start", F.col("_end") - F.col("_c")))
     out = ranked.groupBy(*key_cols).agg(*aggs)
     out = out.select(*key_cols, "n", *[
         _interpolate(F.col(f"_{name}_a"), F.col(f"_{name}_b"), F.col(f"_{name}_t")).alias(name)
