@@ -36,9 +36,24 @@ def split_of(reviews: DataFrame, dataset_id: str, split: str) -> DataFrame:
 
 def dataset_split_scan(spark: SparkSession, data_dir: str,
                        dataset_id: str = rules.DEFAULT_REVIEW_DATASET,
-                       split: str = rules.DEFAULT_SPLIT) -> DataFrame:
-    """Load one named split of one review dataset with its own columns."""
-    return split_of(tables.reviews(spark, data_dir), dataset_id, split)
+                       split: str = rules.DEFAULT_SPLIT, stored: str | None = None) -> DataFrame:
+    """Load one named split of one review dataset with its own columns.
+
+    ``stored`` names a review table laid out by dataset and split, as
+    :func:`store_by_split` or the loading job writes it; then the files of other
+    datasets are never opened.
+    """
+    reviews = spark.read.schema(tables.PRODUCT_REVIEWS).parquet(stored) if stored else tables.reviews(spark, data_dir)
+    return split_of(reviews, dataset_id, split)
+
+
+def store_by_split(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write all reviews as they are into one folder for each dataset and split.
+
+    Rows of a split are gathered before writing, so that it gets few files; large splits stay divided.
+    """
+    rows = tables.reviews(spark, data_dir).hint("rebalance", F.col("dataset_id"), F.col("split"))
+    sinks.write_table(rows, path, partition_by=["dataset_id", "split"])
 
 
 def review_sample(spark: SparkSession, data_dir: str,

@@ -1,8 +1,9 @@
 """Writers: CSV exports, named report tables and plain tables.
 
 Outputs are folders of part files written by the executors; nothing is
-funnelled through the driver. Writes replace earlier output at the same
-location, so rerunning a job leaves one current copy.
+funnelled through the driver. ``write_*`` replace earlier output at the same
+location. ``publish_*`` keep it readable until the new output is complete:
+``versions.current`` gives the folder to read.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from shelfscope.sources.versions import publish
+
 log = logging.getLogger("shelfscope")
 
 # CSV options that keep values exactly as they are: quotes escaped by
@@ -62,6 +65,17 @@ def write_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet")
         write_table(table, f"{path.rstrip('/')}/{name}", fmt=fmt)
 
 
+def publish_csv(df: DataFrame, path: str, **options) -> str:
+    """:func:`write_csv` as a new version of ``path``; the former one stays current until this one is complete."""
+    return publish(df.sparkSession, path, lambda folder: write_csv(df, folder, **options))
+
+
+def publish_report(tables: dict[str, DataFrame], path: str, fmt: str = "parquet") -> str:
+    """:func:`write_report` as a new version of ``path``: its tables change all at once or not at all."""
+    spark = next(iter(tables.values())).sparkSession
+    return publish(spark, path, lambda folder: write_report(tables, folder, fmt))
+
+
 def report_counts(spark: SparkSession, path: str, job: str, counts: dict[str, int]) -> DataFrame:
     """Log a job's row counts and keep them as a one-row table next to its output."""
     log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in counts.items()))
