@@ -11,6 +11,8 @@ parts, so a pass counts only where both parts of a phrase are frequent. Tasks
 learn that from a bit table of fixed size; a wrong bit costs a few more counts
 and changes no result. The stripe of a common prefix is cut into shards by the
 following word, so no task adds up all that follows "the".
+Many short stripes travel in one row; there are as many such rows as the number
+of words asks for, so that a task merges about the same at every corpus size.
 
 Defined cases: a null text has no words, a null language counts as ``und``.
 Repeated rows count each time. An empty table gives no phrases.
@@ -34,9 +36,10 @@ SHARDS = 16
 HELD = 250_000                       # words a task counts before it passes them on
 CHARACTERS = 8_000_000               # text a task turns into stripes at once
 STRETCH = 250_000
+BUCKET = 200_000                     # words whose stripes are merged together
 FILTER_BITS = 27                     # 16 MB, sent to every worker
 END = "\n"                           # follows a prefix where no frequent phrase goes on
-STRIPE = ["lang", "prefix", "shard", "once", "more", "counts"]
+MERGED = ["lang", "prefix", "total", "extensions"]
 MIX = np.uint64(0xD6E8FEB86659FD93)
 _PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
@@ -111,12 +114,13 @@ def common_prefixes(phrases: DataFrame, size: int, total: int, share: int = 10_0
     return Words([r["lang"] for r in rows], [r["phrase"].encode() for r in rows]).phrases(size)[::size]
 
 
-def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, shards: int) -> pd.DataFrame:
-    """The stripes of some texts: for each prefix of ``size`` words the next words and their counts.
+def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, buckets: int) -> pd.DataFrame:
+    """The stripes of some texts, gathered into rows by language and a hash of the prefix.
 
     Only prefixes in the bit table count, and next words that end a phrase in
-    it; others, and the end of a piece, are END. Words seen once are listed
-    apart, without a count. A common prefix has a stripe for each shard.
+    it; others, and the end of a piece, are END. A stripe is written as
+    ``prefix,words seen once,word:count ...`` and a ``;`` parts stripes: words
+    hold none of these marks. A common prefix has a stripe for each shard.
     """
     heads = words.phrases(size)
     at = heads >> np.uint64(64 - (8 * len(table) - 1).bit_length())
@@ -124,25 +128,33 @@ def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, sh
                       np.zeros(size, bool))
     first = np.flatnonzero(known)
     if not len(first):
-        return pd.DataFrame(columns=STRIPE)
+        return pd.DataFrame(columns=["lang", "bucket", "stripes"])
     after = np.minimum(first + size, len(heads) - 1)
     follows = known[first + 1] & (words.piece[after] == words.piece[first])
     following = np.where(follows, words.hashes[after], np.uint64(0))
     _, some, counts = np.unique((heads[first] ^ (heads[first] >> np.uint64(31))) * MIX + following,
                                 return_index=True, return_counts=True)
-    shard = np.where(np.isin(heads[first[some]], common), following[some] % np.uint64(shards), 0).astype(np.int32)
-    order = np.lexsort([counts == 1, shard, heads[first[some]]])
-    some, counts, shard = some[order], counts[order], shard[order]
+    shard = np.where(np.isin(heads[first[some]], common), following[some] % np.uint64(SHARDS), np.uint64(0))
+    key = heads[first[some]] ^ (shard << np.uint64(60))
+    bucket = (key >> np.uint64(1)).astype(np.int64) % buckets
+    lang = words.text[first[some]]
+    names = {name: i for i, name in enumerate(dict.fromkeys(words.langs))}
+    lang = np.array([names[name] for name in words.langs])[lang]
+    order = np.lexsort([counts == 1, key, bucket, lang])
+    some, counts, key, bucket, lang = some[order], counts[order], key[order], bucket[order], lang[order]
     first, after, follows = first[some], after[some], follows[some]
     nexts = [words.string(a) if ok else END for a, ok in zip(after.tolist(), follows.tolist())]
-    begins = np.append(0, np.flatnonzero((np.diff(heads[first]) != 0) | (np.diff(shard) != 0)) + 1)
-    ends, singles = np.append(begins[1:], len(first)), begins + np.add.reduceat(counts > 1, begins, dtype=np.int64)
-    cuts = list(zip(begins.tolist(), singles.tolist(), ends.tolist()))
-    return pd.DataFrame({
-        "lang": [words.langs[t] for t in words.text[first[begins]].tolist()],
-        "prefix": [words.string(a, size) for a in first[begins].tolist()], "shard": shard[begins],
-        "once": [" ".join(nexts[b:c]) for _, b, c in cuts], "more": [" ".join(nexts[a:b]) for a, b, _ in cuts],
-        "counts": [counts[a:b] for a, b, _ in cuts]})
+    begins = np.append(0, np.flatnonzero(np.diff(key) != 0) + 1)
+    singles = (begins + np.add.reduceat(counts > 1, begins, dtype=np.int64)).tolist()
+    numbers, found = counts.tolist(), defaultdict(list)
+    rows = zip(lang[begins].tolist(), bucket[begins].tolist(), first[begins].tolist(), begins.tolist(), singles,
+               np.append(begins[1:], len(first)).tolist())
+    for row_lang, row_bucket, at, begin, single, end in rows:
+        more = " ".join([f"{word}:{n}" for word, n in zip(nexts[begin:single], numbers[begin:single])])
+        found[row_lang, row_bucket].append(f"{words.string(at, size)},{' '.join(nexts[single:end])},{more}")
+    names = list(names)
+    return pd.DataFrame([(names[k], b, ";".join(stripes)) for (k, b), stripes in found.items()],
+                        columns=["lang", "bucket", "stripes"])
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -165,11 +177,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
             .groupBy("lang", "phrase").agg(F.sum("n").alias("n")))
 
 
-def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least: int, shards: int = SHARDS) -> DataFrame:
+def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least: int, buckets: int) -> DataFrame:
     """Merged stripes of all frequent prefixes of ``size`` words.
 
-    Rows (lang, prefix, total, extensions) per shard; ``extensions`` holds the
-    following words (word, n) that make a phrase with ``least`` occurrences.
+    Rows (lang, prefix, total, extensions), for common prefixes one for each
+    shard; ``extensions`` holds the following words (word, n) that make a phrase
+    with ``least`` occurrences.
     """
     shared = docs.sparkSession.sparkContext.broadcast(bits)
 
@@ -181,34 +194,37 @@ def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least:
                 texts.append(pieces(text))
                 held += len(texts[-1])
                 if held >= CHARACTERS:
-                    yield followers(Words(langs, texts), size, table, common, shards)
+                    yield followers(Words(langs, texts), size, table, common, buckets)
                     langs, texts, held = [], [], 0
         if texts:
-            yield followers(Words(langs, texts), size, table, common, shards)
+            yield followers(Words(langs, texts), size, table, common, buckets)
 
     def merge(batches):
-        key, merged = None, Counter()
+        key, merged = None, defaultdict(Counter)
         for batch in batches:
-            found = []
-            for lang, prefix, shard, once, more, counts in zip(*(batch[c] for c in batch.columns)):
-                if (lang, prefix, shard) != key:
-                    found.append((key, merged))
-                    key, merged = (lang, prefix, shard), Counter()
-                if once:
-                    merged.update(once.split(" "))
-                for word, n in zip(more.split(" "), counts.tolist()):
-                    merged[word] += n
-            yield summed(found)
-        yield summed([(key, merged)])
-
-    def summed(found):
-        return pd.DataFrame([(key[0], key[1], sum(stripe.values()),
-                              [{"word": w, "n": n} for w, n in stripe.items() if n >= least and w != END])
-                             for key, stripe in found if key], columns=["lang", "prefix", "total", "extensions"])
-
-    keys = ["lang", "prefix", "shard"]
-    return (docs.mapInPandas(count, "lang string, prefix string, shard int, once string, more string, counts array<int>")
-            .repartition(*keys).sortWithinPartitions(*keys)
+            done = []
+            for lang, bucket, packed in zip(batch["lang"], batch["bucket"], batch["stripes"]):
+                if (lang, bucket) != key:
+                    done.extend(summed(key, merged))
+                    key, merged = (lang, bucket), defaultdict(Counter)
+                for stripe in packed.split(";"):
+                    prefix, once, more = stripe.split(",")
+                    counter = merged[prefix]
+                    if once:
+                        counter.update(once.split(" "))
+                    for pair in more.split(" ") if more else ():
+                        word, n = pair.split(":")
+                        counter[word] += int(n)
+            yield pd.DataFrame(done, columns=MERGED)
+        yield pd.DataFrame(list(summed(key, merged)), columns=MERGED)
+
+    def summed(key, merged):
+        for prefix, stripe in merged.items():
+            yield key[0], prefix, sum(stripe.values()), [
+                {"word": word, "n": n} for word, n in stripe.items() if n >= least and word != END]
+
+    return (docs.mapInPandas(count, "lang string, bucket long, stripes string")
+            .repartition("lang", "bucket").sortWithinPartitions("lang", "bucket")
             .mapInPandas(merge, "lang string, prefix string, total long, extensions array<struct<word string, n long>>"))
 
 
@@ -236,7 +252,8 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2_000) -> DataFra
     frequent, merged = words.where(F.col("n") >= least), []
     for size in range(1, LONGEST):
         common = common_prefixes(frequent, size, total)
-        merged.append(stored(stripes(docs, size, bit_table(frequent, size), common, least), f"stripes-{size}"))
+        found = stripes(docs, size, bit_table(frequent, size), common, least, 1 + total // BUCKET)
+        merged.append(stored(found, f"stripes-{size}"))
         frequent = merged[-1].select("lang", "prefix", F.inline("extensions")).select(
             "lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "n")
     return ranked(scores(reduce(DataFrame.unionByName, merged), words.groupBy("lang").agg(F.sum("n").alias("n"))), top)
