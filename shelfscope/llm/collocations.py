@@ -36,7 +36,7 @@ SHARDS = 16
 HELD = 250_000                       # words a task counts before it passes them on
 CHARACTERS = 8_000_000               # text a task turns into stripes at once
 STRETCH = 250_000
-BUCKET = 200_000                     # words whose stripes are merged together
+BUCKET = 1_000_000                   # words whose stripes are merged together
 FILTER_BITS = 27                     # 16 MB, sent to every worker
 END = "\n"                           # follows a prefix where no frequent phrase goes on
 MERGED = ["lang", "prefix", "total", "extensions"]
