@@ -33,12 +33,12 @@ def approx_sentiment_counts(spark: SparkSession, data_dir: str, fraction: float
                             seed: int = rules.SAMPLE_SEED) -> DataFrame:
     """Estimated train-split rows per dataset and sentiment group from a ``fraction`` sample.
 
-    Cut points are computed on the sample too, so only the sampled rows are
-    read past the scan. The relative error of a group of n rows is about
-    1 / sqrt(n * fraction).
+    Cut points come from the labels of all rows: cuts of a sample may fall on a
+    neighbouring label, which would move all its rows to another group. The
+    relative error of a group of n rows is about 1 / sqrt(n * fraction).
     """
-    sample = train_rows(spark, data_dir).sample(fraction=fraction, seed=seed)
-    counts = grouped(sample).groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
+    sample = grouped(train_rows(spark, data_dir)).sample(fraction=fraction, seed=seed)
+    counts = sample.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("_n"))
     return counts.select(*GROUP, F.round(F.col("_n") / F.lit(fraction)).cast("bigint").alias("reviews"))
 
 

@@ -78,6 +78,21 @@ def test_approx_sentiment_counts_full_fraction_is_exact(spark, sf001):
     assert (merged["reviews"] == merged["count"]).all()
 
 
+def test_approx_sentiment_counts_keep_labels_near_a_cut_in_their_group(spark, out_dir):
+    # 35.1% of the labels are 1: a sample would often put the lower cut on 2.
+    label = F.when(F.col("id") % 1000 < 351, 1).when(F.col("id") % 1000 < 640, 2).otherwise(4).cast("string")
+    empty = spark.createDataFrame([], tables.PRODUCT_REVIEWS)
+    rows = spark.range(60_000).select(F.col("id").alias("review_id"), F.lit("a/b").alias("dataset_id"),
+                                      F.lit("train").alias("split"), label.alias("label"))
+    empty.unionByName(rows, allowMissingColumns=True).write.parquet(f"{out_dir}/product_reviews.parquet")
+    exact = {r.sentiment_group: r["count"] for r in review_reports.dataset_sentiment_counts(spark, out_dir).collect()}
+    assert min(exact.values()) >= 10_000
+    for seed in range(5):
+        found = approximate.approx_sentiment_counts(spark, out_dir, seed=seed).collect()
+        assert {r.sentiment_group for r in found} == set(exact)
+        assert all(abs(r.reviews - exact[r.sentiment_group]) <= 0.1 * exact[r.sentiment_group] for r in found)
+
+
 def test_table_column_summary_matches_pandas(spark, odd):
     got = approximate.table_column_summary(spark, odd, ("hub_datasets", "events")).toPandas()
     for name in ("hub_datasets", "events"):
