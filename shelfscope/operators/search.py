@@ -50,9 +50,11 @@ def ids_by_trigram(ids: DataFrame, terms: DataFrame) -> DataFrame:
     sizes = tuple(sorted(r["_size"] for r in terms.select("_size").distinct().collect()))
     if not sizes:
         return ids.join(terms.drop("_size"), F.lit(False))
-    index = ids.select("_id_lower").distinct().select("_id_lower", F.explode(grams(F.col("_id_lower"), sizes)).alias("_gram"))
+    index = ids.select("_id_lower").distinct().select(
+        "_id_lower", F.explode(grams(F.col("_id_lower"), sizes)).alias("_gram"))
     asked = terms.select("term_ord", "_size", F.explode("_words").alias("_word")).select(
-        "term_ord", "_size", F.explode(grams(F.col("_word"), sizes)).alias("_gram")).where(F.length("_gram") == F.col("_size"))
+        "term_ord", "_size", F.explode(grams(F.col("_word"), sizes)).alias("_gram")
+    ).where(F.length("_gram") == F.col("_size"))
     spread = index.groupBy("_gram").agg(F.count(F.lit(1)).alias("_ids"))
     # A run that no id holds is the rarest of all: its term finds nothing.
     rarest = asked.join(spread, "_gram", "left").groupBy("term_ord").agg(
