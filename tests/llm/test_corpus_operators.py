@@ -282,7 +282,7 @@ def test_scores_are_probabilities(spark, docs, no_docs, tmp_path):
     assert {r.n_tokens for r in found if r.doc_id in (3, 4, 5)} == {1}
     assert scoring.score_documents(no_docs, F.lit(True), ranks).count() == 0
     # Probabilities of the next subword sum to one.
-    model = attention.train(np.array([9, 1, 2, 9]), np.array([4]), np.ones(10), steps=3)
+    model = attention.train(attention.untrained(np.ones(10)), np.array([9, 1, 2, 9]), np.array([4]), steps=3)
     total = sum(math.exp(attention.log_probabilities(model, np.array([i]), np.array([1]), 9)[0]) for i in range(10))
     assert math.isclose(total, 1.0, rel_tol=1e-5)
 
