@@ -75,9 +75,12 @@ def shortlist_of(catalog: DataFrame, terms: DataFrame, order_col: str = "catalog
     Dedup runs before scoring: the surviving hit depends only on term and
     hit order, so the discarded duplicates are never scored.
     """
-    kept = first_hit_per_dataset(hits_of(catalog, terms, order_col))
-    scored = score_hits(kept)
-    return scored.select(
+    return shortlist_rows(first_hit_per_dataset(hits_of(catalog, terms, order_col)))
+
+
+def shortlist_rows(kept: DataFrame) -> DataFrame:
+    """Scored shortlist rows of the hits kept, one per dataset."""
+    return score_hits(kept).select(
         F.lit(rules.SOURCE_LABEL).alias("source"),
         *[c for c in SHORTLIST_COLUMNS if c != "source"], "term_ord", "hit_rank")
 
