@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from shelfscope.plans.reviews_sql import REVIEW_LOAD_CTE, REVIEW_TERM_COUNTS_SQL, _grams, _grouped, _strip, _words
-from shelfscope.plans.triage_sql import SEARCH_HITS_SQL
+from shelfscope.plans.triage_sql import DATASET_SHORTLIST_SQL, FULL_CATALOG_TRIAGE_SQL, SEARCH_HITS_SQL
 
 CATEGORY_MONTHLY_REPORT_SQL = f"""WITH {REVIEW_LOAD_CTE}, {_grouped('clean', 'grp')},
 r AS (SELECT *, lower({_strip('product_category')}) AS category,
@@ -59,3 +59,27 @@ SELECT term_ord, term, row_number() OVER (PARTITION BY term_ord ORDER BY score D
        id AS dataset_id, score,
        EXISTS (SELECT 1 FROM hits WHERE hits.term_ord = s.term_ord AND hits.dataset_id = s.id) AS found_by_id
 FROM s QUALIFY rank <= hit_limit"""
+
+REVIEWER_RETENTION_SQL = f"""WITH {REVIEW_LOAD_CTE},
+m AS (SELECT DISTINCT reviewer_id, date_trunc('month', created_at AT TIME ZONE 'UTC')::DATE AS month
+      FROM clean WHERE reviewer_id IS NOT NULL AND created_at IS NOT NULL),
+f AS (SELECT *, min(month) OVER (PARTITION BY reviewer_id) AS cohort_month FROM m),
+c AS (SELECT cohort_month, count(DISTINCT reviewer_id) AS new_reviewers FROM f GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, month)::INTEGER AS months_later, new_reviewers,
+       count(*) AS active_reviewers, count(*) / new_reviewers AS share
+FROM f JOIN c USING (cohort_month) GROUP BY cohort_month, month, new_reviewers"""
+
+DATASET_ALTERNATIVES_SQL = f"""WITH shortlist AS ({DATASET_SHORTLIST_SQL}), triage AS ({FULL_CATALOG_TRIAGE_SQL}),
+w AS (SELECT id, unnest(list_distinct(regexp_extract_all(lower(concat_ws(' ', id, description,
+             array_to_string(tags, ' '))), '[a-z0-9]+'))) AS word
+      FROM (SELECT * FROM hub_datasets QUALIFY row_number() OVER (PARTITION BY id ORDER BY catalog_pos) = 1)),
+weight AS (SELECT word, ln((SELECT count(DISTINCT id) FROM hub_datasets) / count(*)) ^ 2 AS v FROM w GROUP BY word),
+size AS (SELECT id, sum(v) AS total FROM w JOIN weight USING (word) GROUP BY id),
+s AS (SELECT a.id AS dataset_id, b.id AS alternative_id, round(sum(v) / sqrt(any_value(x.total) * any_value(y.total)), 6) AS similarity
+      FROM w AS a JOIN w AS b USING (word) JOIN weight USING (word) JOIN size AS x ON x.id = a.id JOIN size AS y ON y.id = b.id
+      WHERE a.id IN (SELECT dataset_id FROM shortlist WHERE decision IN ('check access', 'check licence'))
+        AND b.id IN (SELECT dataset_id FROM triage WHERE access = 'public' AND licence <> '')
+      GROUP BY ALL)
+SELECT s.dataset_id, row_number() OVER (PARTITION BY s.dataset_id ORDER BY similarity DESC, catalog_pos)::INTEGER AS rank,
+       alternative_id, similarity, decision
+FROM s JOIN triage ON triage.dataset_id = alternative_id WHERE similarity > 0 QUALIFY rank <= 5"""

@@ -18,13 +18,18 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit("[a-z0-9]+"), 0)
 
 
+def catalog_words() -> Column:
+    """The words of a catalog row's id, description and tags."""
+    return _words(F.concat_ws(" ", "id", "description", "tags"))
+
+
 def ranked_search(catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Per term its ``hit_limit`` best datasets: term_ord, term, rank, dataset_id, score.
 
     Only occurrences of searched words leave the scan of the catalog.
     """
     docs = first_listing(catalog).select(
-        "id", "catalog_pos", _words(F.concat_ws(" ", "id", "description", "tags")).alias("words"))
+        "id", "catalog_pos", catalog_words().alias("words"))
     docs = reuse(docs.withColumn("length", F.size("words")))
     whole = docs.agg(F.count(F.lit(1)).alias("n"), F.avg("length").alias("mean")).first()
     searched = terms.select("term_ord", "term", "hit_limit", F.explode(F.array_distinct(_words(F.col("term")))).alias("word"))
