@@ -34,6 +34,19 @@ def chunked_copy(data_dir: str, table: str, order_by: str, parts: int,
     return folder, chunks
 
 
+def folder_tables(data_dir: str, parts: int = 3,
+                  names=("hub_datasets", "hub_updates", "search_terms", "product_reviews")) -> str:
+    """A copy of the tables in which each is a folder of ``parts`` files."""
+    copy = tempfile.mkdtemp(prefix="folder-data-")
+    for name in names:
+        t = pq.read_table(f"{data_dir}/{name}.parquet")
+        os.mkdir(f"{copy}/{name}.parquet")
+        size = -(-t.num_rows // parts)
+        for i in range(parts):
+            pq.write_table(t.slice(i * size, size), f"{copy}/{name}.parquet/part-{i}.parquet")
+    return copy
+
+
 def release(folder: str, chunks: list[str]) -> None:
     """Make chunk files visible to the stream (atomic rename into the folder)."""
     for path in chunks:

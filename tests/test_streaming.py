@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans import feed, loading
 from shelfscope.sources.buckets import day_bucket, month_bucket
 from shelfscope.streaming import catalog_streams, review_streams
-from tests.streams import chunked_copy, release, same_rows
+from tests.streams import chunked_copy, folder_tables, release, same_rows
 
 
 def _replay(spark, data_dir, table, order_by, job):
@@ -94,3 +94,12 @@ def test_arrival_lag_stream(spark, sf001):
                      F.max(lag).alias("max_lag_seconds"),
                      F.sum(F.when(lag > 86400, 1).otherwise(0)).alias("late_messages")))
     same_rows(live, expected)
+
+
+@pytest.mark.parametrize("job", [
+    review_streams.review_daily_counts_stream,
+])
+def test_stream_reads_tables_stored_as_folders(spark, sf0001, job):
+    live = job(spark, folder_tables(sf0001))
+    assert live.count() > 0
+    same_rows(live, job(spark, sf0001))
