@@ -19,7 +19,7 @@ from shelfscope.plans import triage
 from shelfscope.plans.feed import as_catalog, start_state
 from shelfscope.session import fresh_path
 from shelfscope.sources import tables
-from shelfscope.sources.buckets import day_bucket, merge_by_bucket, read_bucketed, seed_buckets, upsert_buckets
+from shelfscope.sources.buckets import merge_by_bucket, month_bucket, read_bucketed, seed_buckets, upsert_buckets
 
 
 def _winners(stream: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def update_arrival_lag_stream(spark: SparkSession, data_dir: str, state_dir: str
         path = f"{base}/{name}"
 
         def sink(batch: DataFrame, batch_id: int, path=path) -> None:
-            upsert_buckets(spark, batch, path, ["hour"], bucket=day_bucket("hour"))
+            upsert_buckets(spark, batch, path, ["hour"], bucket=month_bucket("hour"))
 
         (df.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{base}/checkpoint_{name}")

@@ -98,6 +98,7 @@ def test_arrival_lag_stream(spark, sf001):
 
 @pytest.mark.parametrize("job", [
     review_streams.review_daily_counts_stream,
+    catalog_streams.update_arrival_lag_stream,
     review_streams.review_word_counts_stream,
 ])
 def test_stream_reads_tables_stored_as_folders(spark, sf0001, job):
