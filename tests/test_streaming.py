@@ -98,6 +98,7 @@ def test_arrival_lag_stream(spark, sf001):
 
 @pytest.mark.parametrize("job", [
     review_streams.review_daily_counts_stream,
+    review_streams.review_ingest_stream,
     catalog_streams.shortlist_stream,
     catalog_streams.update_arrival_lag_stream,
     review_streams.review_word_counts_stream,
