@@ -3,8 +3,9 @@
 Two scores are given: the smoothed word frequencies of all training documents, and
 a causal attention model over subword ids (see ``attention``). The model starts from
 the subword frequencies of all training documents and a first fit to a bounded sample.
-Then every partition fits it on to a fixed share of its own documents, and the weights
-of all partitions are averaged, so what is learned grows with the corpus.
+Then every partition fits it on to its own documents, and the weights of all partitions
+are averaged. That is done in rounds, which share out the documents, so the model is
+fitted to every training document once.
 
 The most frequent words, a bounded number, are sent to every task with their counts
 and subwords. Counts of the rarer ones, however many there are, are joined to the
@@ -32,7 +33,7 @@ from shelfscope.llm import attention
 from shelfscope.llm.common import chunks, documents, hashed_words, remainder, short_batches, stored
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-SHARE = 64              # one training document in so many is fitted to in each round over all partitions
+ROUNDS = 2              # of fitting in all partitions, each to its share of the training documents
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
@@ -102,43 +103,70 @@ def sampled_texts(training: DataFrame, most: int) -> list[str]:
     return sorted(r[0] for r in texts.where(F.col("hash") <= last).select("text").distinct().collect()) if last is not None else []
 
 
-def as_ids(ranks: bytes, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Subword ids of texts, each led and closed by the end mark, laid end to end, and how many each text has."""
-    end = [_encoding(ranks).n_vocab]
-    pieces = [np.concatenate([end, subwords(ranks, [w.decode("utf-8", "replace") for w in _split([t])])[0], end]) for t in texts]
-    return (np.concatenate(pieces).astype(np.int64) if pieces else np.zeros(0, np.int64)), np.array([len(p) for p in pieces], np.int64)
+def looked_up(scorer: Scorer, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of words among the frequent ones, and which words are frequent."""
+    size = len(scorer.hashes)
+    at = np.minimum(np.searchsorted(scorer.hashes, hashes), max(0, size - 1))
+    return at, scorer.hashes[at] == hashes if size else np.zeros(len(hashes), bool)
 
 
-def fit_everywhere(training: DataFrame, model: attention.Attention, ranks: bytes, rounds: int) -> attention.Attention:
-    """Fit a model on to a share of the documents (doc_id, text) of every partition, and average the weights by subwords read."""
-    names, sizes = list(model.weights), [w.size for w in model.weights.values()]
-    for number in range(rounds):
-        sent = training.sparkSession.sparkContext.broadcast(model)
+def as_ids(scorer: Scorer, texts: list[str], hashes: np.ndarray, docs: np.ndarray, at: np.ndarray,
+           known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Subword ids of texts, each closed by the end mark, laid end to end, and how many each text has."""
+    n, size, rare = len(texts), len(scorer.hashes), np.flatnonzero(~known)
+    _, first, which = np.unique(hashes[rare], return_index=True, return_inverse=True)
+    words = _split(texts) if len(rare) else []
+    ids, lengths = subwords(scorer.ranks, [words[i].decode("utf-8", "replace") for i in rare[first].tolist()])
+    # One table of subwords: frequent words, the rarer ones here, and the end mark.
+    table = np.concatenate([scorer.ids, ids, [scorer.end]]).astype(np.int64)
+    sizes = np.concatenate([scorer.lengths, lengths, [1]]).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+    entry = at.copy()
+    entry[rare] = size + which
+    ends = np.searchsorted(docs, np.arange(n), "right")
+    entry, owner = np.insert(entry, ends, len(sizes) - 1), np.insert(docs, ends, np.arange(n))
+    long = sizes[entry]
+    flat = table[np.repeat(starts[entry] - (np.cumsum(long) - long), long) + np.arange(long.sum())]
+    return flat, np.bincount(owner, long, n).astype(np.int64)
+
+
+def fitted(scorer: Scorer, texts: list[str], **how) -> Scorer:
+    """The scorer with its model fitted on to texts."""
+    hashes, docs = hashed_words(texts)
+    ids, lengths = as_ids(scorer, texts, hashes, docs, *looked_up(scorer, hashes))
+    return replace(scorer, model=attention.train(scorer.model, ids, lengths, scorer.end, **how))
+
+
+def fit_everywhere(training: DataFrame, scorer: Scorer) -> Scorer:
+    """Fit the model on to all documents (doc_id, text) within their partitions, and average the weights by characters read."""
+    names, sizes = list(scorer.model.weights), [w.size for w in scorer.model.weights.values()]
+    for number in range(ROUNDS):
+        sent = training.sparkSession.sparkContext.broadcast(scorer)
 
         def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            fitted, read = sent.value, 0
-            for part in chunks((t for batch in batches for t in batch["text"]), 1_000_000):
-                ids, lengths = as_ids(ranks, part)
-                fitted = attention.train(fitted, ids, lengths, steps=1 + len(ids) // (64 * attention.STRIDE), rate=0.003)
-                read += len(ids)
+            here, read = sent.value, 0
+            for part in chunks((t for batch in batches for t in batch["text"]), 4_000_000):
+                here = fitted(here, part, rate=0.006, batch=256)
+                read += sum(map(len, part)) + len(part)
             if read:
-                values = np.concatenate([w.ravel() for w in fitted.weights.values()]).astype(float)
+                values = np.concatenate([w.ravel() for w in here.model.weights.values()]).astype(float)
                 yield pd.DataFrame({"at": np.arange(len(values)), "value": values * read, "read": read})
 
-        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(SHARE)) == number).select("text")
+        share = training.where(F.pmod(F.xxhash64("doc_id"), F.lit(ROUNDS)) == number).select("text")
         found = share.mapInPandas(fit, "at int, value double, read long").groupBy("at").agg(
             (F.sum("value") / F.sum("read")).alias("value")).toPandas().sort_values("at")["value"].to_numpy(np.float32)
         if len(found):
             parts = np.split(found, np.cumsum(sizes)[:-1])
-            model = replace(model, weights={n: p.reshape(model.weights[n].shape) for n, p in zip(names, parts)})
-    return model
+            weights = {n: p.reshape(scorer.model.weights[n].shape) for n, p in zip(names, parts)}
+            scorer = replace(scorer, model=replace(scorer.model, weights=weights))
+    return scorer
 
 
 def learn(training: DataFrame, counts: DataFrame, ranks: bytes, most_words: int = 300_000, sample_docs: int = 500) -> Scorer:
     """Learn from training documents (doc_id, text) and their stored word counts.
 
     The most frequent words, at most ``most_words``, are sent to the tasks. The
-    attention weights are first fitted to ``sample_docs`` distinct texts.
+    attention weights are first fitted to ``sample_docs`` distinct texts, then to all.
     """
     docs = training.count()
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
@@ -162,35 +190,20 @@ def learn(training: DataFrame, counts: DataFrame, ranks: bytes, most_words: int
     found = counts.select("word", "n").mapInPandas(by_id, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
     each[found["id"]] = found["n"]
     each[end] = docs
-    model = attention.train(attention.untrained(each), *as_ids(ranks, sampled_texts(training, sample_docs)), steps=1_500)
-    model = fit_everywhere(training, model, ranks, rounds=2)
     ids, lengths = subwords(ranks, frequent["word"].tolist())
-    return Scorer(int(total), int(distinct), docs, ranks, frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(), ids, lengths, end, model)
+    scorer = Scorer(int(total), int(distinct), docs, ranks, frequent["hash"].to_numpy().view(np.uint64), frequent["n"].to_numpy(),
+                    ids, lengths, end, attention.untrained(each))
+    return fit_everywhere(training, fitted(scorer, sampled_texts(training, sample_docs), steps=1_500))
 
 
 def _score(scorer: Scorer, texts: list[str]) -> pd.DataFrame:
     """Per text its words, what the frequent ones add to the frequency score, its rarer words, and the model's score."""
     hashes, docs = hashed_words(texts)
     n = len(texts)
-    size = len(scorer.hashes)
-    at = np.minimum(np.searchsorted(scorer.hashes, hashes), max(0, size - 1))
-    known = scorer.hashes[at] == hashes if size else np.zeros(len(hashes), bool)
-    logs = np.where(known, np.log10(scorer.counts[at] + 1.0), 0.0) if size else np.zeros(len(hashes))
+    at, known = looked_up(scorer, hashes)
+    logs = np.where(known, np.log10(scorer.counts[at] + 1.0), 0.0) if len(scorer.hashes) else np.zeros(len(hashes))
     rare = np.flatnonzero(~known)
-    found, first, which = np.unique(hashes[rare], return_index=True, return_inverse=True)
-    words = _split(texts) if len(rare) else []
-    ids, lengths = subwords(scorer.ranks, [words[i].decode("utf-8", "replace") for i in rare[first].tolist()])
-    # One table of subwords: frequent words, the rarer ones here, and the end mark.
-    table = np.concatenate([scorer.ids, ids, [scorer.end]]).astype(np.int64)
-    sizes = np.concatenate([scorer.lengths, lengths, [1]]).astype(np.int64)
-    starts = np.cumsum(sizes) - sizes
-    entry = at.copy()
-    entry[rare] = size + which
-    ends = np.searchsorted(docs, np.arange(n), "right")
-    entry, owner = np.insert(entry, ends, len(sizes) - 1), np.insert(docs, ends, np.arange(n))
-    long = sizes[entry]
-    flat = table[np.repeat(starts[entry] - (np.cumsum(long) - long), long) + np.arange(long.sum())]
-    score = attention.log_probabilities(scorer.model, flat, np.bincount(owner, long, n).astype(np.int64), scorer.end)
+    score = attention.log_probabilities(scorer.model, *as_ids(scorer, texts, hashes, docs, at, known), scorer.end)
     cuts = np.searchsorted(docs[rare], np.arange(1, n))
     return pd.DataFrame({"n_words": np.bincount(docs, minlength=n), "n_known": np.bincount(docs, known, n).astype(np.int64),
                          "logs": np.bincount(docs, logs, n), "rare": np.split(hashes[rare].view(np.int64), cuts) if n else [],

@@ -6,11 +6,13 @@ import math
 import os
 import random
 from collections import Counter
+from dataclasses import replace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfscope.llm import scoring
+from shelfscope.llm import attention, scoring
 
 WORDS = "time year people way day man thing woman life child world school state family student group country problem hand part".split()
 
@@ -57,3 +59,17 @@ def test_frequency_scores_equal_plain_counts(found):
         row = scores[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(t in counts for t in words), total)
         assert math.isclose(row.base_score, base, rel_tol=1e-9) and row.held_out == (i >= 1000)
+
+
+def test_every_training_document_is_fitted_to_once(spark, monkeypatch):
+    """Fitting is replaced by adding up the texts' characters in one of the weights."""
+    def added(scorer, texts, **how):
+        bias = scorer.model.weights["bias"] + sum(map(len, texts))
+        return replace(scorer, model=replace(scorer.model, weights=scorer.model.weights | {"bias": bias}))
+
+    monkeypatch.setattr(scoring, "fitted", added)
+    none = np.zeros(0, np.int64)
+    start = scoring.Scorer(0, 0, 0, b"", none, none, none, none, 9, attention.untrained(np.zeros(10)))
+    docs = spark.createDataFrame([(i, "a" * (i + 1)) for i in range(200)], "doc_id long, text string").coalesce(1)
+    gained = scoring.fit_everywhere(docs, start).model.weights["bias"] - start.model.weights["bias"]
+    assert np.allclose(gained, sum(range(1, 201)))
