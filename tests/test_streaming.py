@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 from functools import partial
 
@@ -58,6 +59,23 @@ def test_ingest_stream_equals_review_load(spark, request, folder, stored_by):
     same_rows(live, loading.review_load(spark, data_dir))
 
 
+def test_ingest_clears_versions_in_other_months(spark):
+    data, state = (tempfile.mkdtemp(prefix="stream-") for _ in range(2))
+    spark.createDataFrame([("a/x",)], "id string").write.parquet(f"{data}/hub_datasets.parquet")
+    # Made-up reviews: number 1 comes in three months, the last version first; the others on twenty days of one month.
+    days = [[(1, dt.datetime(2024, 3, 9))] + [(i, dt.datetime(2024, 5, i)) for i in range(2, 22)],
+            [(1, dt.datetime(2024, 7, 1)), (1, dt.datetime(2024, 4, 2))], [(1, dt.datetime(2024, 4, 3))]]
+    for rows in days:
+        spark.createDataFrame([(i, "a/x", " Train", f"text {t}", t) for i, t in rows],
+                              "review_id long, dataset_id string, split string, text string, ingested_at timestamp"
+                              ).coalesce(1).write.mode("append").parquet(f"{data}/product_reviews.parquet")
+        live = review_streams.review_ingest_stream(spark, data, state_dir=state)
+    same_rows(live, loading.review_load(spark, data))
+    assert live.count() == 21
+    stored = spark.read.parquet(f"{state}/latest")
+    assert {r[0] - 2024 * 12 for r in stored.select("_bucket").distinct().collect()} <= {3, 4, 5, 7}
+
+
 def _latest(spark, data_dir):
     return loading.latest_per_review(spark.read.parquet(f"{data_dir}/product_reviews.parquet"))
 
