@@ -19,7 +19,7 @@ from shelfscope.plans import triage
 from shelfscope.plans.feed import as_catalog, start_state
 from shelfscope.session import fresh_path
 from shelfscope.sources import tables
-from shelfscope.sources.buckets import merge_by_bucket, month_bucket, read_bucketed, seed_buckets, upsert_buckets
+from shelfscope.sources.buckets import is_stored, merge_by_bucket, month_bucket, read_bucketed, seed_buckets, upsert_buckets
 
 
 def _winners(stream: DataFrame) -> DataFrame:
@@ -41,6 +41,11 @@ def _apply_batch(spark: SparkSession, start: DataFrame, winners: DataFrame, path
                    delete_col="_delete")
 
 
+def _current_catalog(spark: SparkSession, data_dir: str, base: str) -> DataFrame:
+    schema = start_state(tables.catalog(spark, data_dir)).select(*CATALOG_COLUMNS).schema
+    return read_bucketed(spark, f"{base}/catalog", list(CATALOG_COLUMNS), schema)
+
+
 def _run_feed(spark: SparkSession, data_dir: str, base: str, extra=None,
               max_files_per_trigger: int | None = None) -> None:
     start = start_state(tables.catalog(spark, data_dir)).select(*CATALOG_COLUMNS)
@@ -66,7 +71,7 @@ def catalog_updates_stream(spark: SparkSession, data_dir: str, state_dir: str |
     """
     base = (state_dir or fresh_path(spark, "catalog_updates")).rstrip("/")
     _run_feed(spark, data_dir, base, max_files_per_trigger=max_files_per_trigger)
-    return read_bucketed(spark, f"{base}/catalog", list(CATALOG_COLUMNS))
+    return _current_catalog(spark, data_dir, base)
 
 
 def shortlist_stream(spark: SparkSession, data_dir: str, state_dir: str | None = None,
@@ -75,18 +80,21 @@ def shortlist_stream(spark: SparkSession, data_dir: str, state_dir: str | None =
 
     After each batch the shortlist is recomputed from the current catalog
     (one scan with the per-term limits) and only its changed buckets are
-    rewritten in the stored ``shortlist`` table.
+    rewritten in the stored ``shortlist`` table. Until the first change
+    arrives, the shortlist is that of the snapshot.
     """
     base = (state_dir or fresh_path(spark, "shortlist_stream")).rstrip("/")
     terms = tables.search_terms(spark, data_dir)
 
-    def refresh(batch_id: int) -> None:
-        current = as_catalog(read_bucketed(spark, f"{base}/catalog", list(CATALOG_COLUMNS)))
+    def refresh(batch_id: int | None = None) -> DataFrame:
+        current = as_catalog(_current_catalog(spark, data_dir, base))
         fresh = triage.shortlist_of(current, terms, order_col="listing_order")
-        merge_by_bucket(spark, fresh.select(*triage.SHORTLIST_COLUMNS), f"{base}/shortlist",
-                        "dataset_id")
+        return merge_by_bucket(spark, fresh.select(*triage.SHORTLIST_COLUMNS), f"{base}/shortlist",
+                               "dataset_id")
 
     _run_feed(spark, data_dir, base, refresh, max_files_per_trigger)
+    if not is_stored(spark, f"{base}/shortlist"):
+        return refresh()
     return read_bucketed(spark, f"{base}/shortlist", list(triage.SHORTLIST_COLUMNS))
 
 
@@ -121,8 +129,8 @@ def update_arrival_lag_stream(spark: SparkSession, data_dir: str, state_dir: str
         (df.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{base}/checkpoint_{name}")
          .trigger(availableNow=True).start().awaitTermination())
-    r = read_bucketed(spark, f"{base}/rows")
-    d = read_bucketed(spark, f"{base}/distinct")
+    r = read_bucketed(spark, f"{base}/rows", schema=rows.schema)
+    d = read_bucketed(spark, f"{base}/distinct", schema=distinct.schema)
     return r.join(d, "hour", "left").select(
         "hour", "messages",
         (F.col("messages") - F.coalesce("distinct_ids", F.lit(0))).alias("redelivered"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import shutil
 import tempfile
 from functools import partial
 
@@ -125,3 +127,30 @@ def test_stream_reads_tables_stored_as_folders(spark, sf0001, job):
     live = job(spark, folder_tables(sf0001))
     assert live.count() > 0
     same_rows(live, job(spark, sf0001))
+
+
+@pytest.mark.parametrize("job", [
+    catalog_streams.update_arrival_lag_stream,
+    review_streams.review_ingest_stream,
+    review_streams.review_daily_counts_stream,
+    review_streams.review_word_counts_stream,
+])
+def test_stream_without_any_file_gives_no_rows(spark, sf0001, job):
+    assert job(spark, _before_the_first_file(sf0001)).collect() == []
+
+
+def test_shortlist_before_the_first_change_is_that_of_the_snapshot(spark, sf0001):
+    folder, state = _before_the_first_file(sf0001), tempfile.mkdtemp(prefix="stream-state-")
+    live = catalog_streams.shortlist_stream(spark, folder, state_dir=state)
+    assert live.count() > 0
+    same_rows(live, feed.shortlist_refresh(spark, folder))
+    shutil.copy(f"{sf0001}/hub_updates.parquet", f"{folder}/hub_updates.parquet/first.parquet")
+    same_rows(catalog_streams.shortlist_stream(spark, folder, state_dir=state), feed.shortlist_refresh(spark, sf0001))
+
+
+def _before_the_first_file(data_dir: str) -> str:
+    """A copy of the catalog with empty folders for the tables that are streamed."""
+    folder = folder_tables(data_dir, names=("hub_datasets", "search_terms"))
+    for name in ("hub_updates", "product_reviews"):
+        os.mkdir(f"{folder}/{name}.parquet")
+    return folder
