review_analysis_by_dataset: rank terms where a dataset's texts are

Symptom: On 0.07 GB of tables the job shuffled 528 MB, over seven times what it reads.
Evidence: 344 MB were partial counts of 12.4 million terms and 108 MB ranked candidates, since each task held texts of all datasets and hardly any terms met before the shuffle.
Fix: Texts are dealt by dataset, so one task counts and ranks all terms of a dataset; datasets with over 2 MB of text are spread over tasks and merged as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1163 s, shuffle 9.00 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.82 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 436 -> 174 MB; at 6 GB of input CPU 7967 -> 5121 s, shuffle 57.30 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 16.91 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 906 -> 252 MB; with hot keys, at 1 GB of input CPU 1497 -> 1152 s, shuffle 9.00 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.16 -> 2.82 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 174 MB.

@@ -8,6 +8,8 @@ holds a large share of all rows does not funnel its rows into one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from shelfscope import rules
 from shelfscope.functions.labels import numeric_label
 from shelfscope.functions.text import is_blank, ngrams, strip_ws, words
 from shelfscope.operators.sentiment import label_cuts, label_mode, with_sentiment
-from shelfscope.operators.terms import in_small_tasks, term_counts, top_terms
+from shelfscope.operators.terms import dealt_by_key, in_small_tasks, term_counts, top_terms
 from shelfscope.plans import triage
 from shelfscope.plans.loading import load_reviews
 from shelfscope.sources import sinks, tables
@@ -49,8 +51,10 @@ def review_analysis_by_dataset(spark: SparkSession, data_dir: str, output_dir: s
     """
     rows = grouped(train_rows(spark, data_dir))
     chosen = rows.where(F.col("sentiment_group").isin("negative", "positive"))
-    counts = term_counts(in_small_tasks(chosen, "text"), "text", ["dataset_id", "sentiment_group"], (1, 2))
-    top = top_terms(counts, ["dataset_id", "sentiment_group", "ngram_size"], top_n).select(
+    keys = ["dataset_id", "sentiment_group"]
+    top = reduce(DataFrame.unionByName, [
+        top_terms(term_counts(part, "text", keys, (1, 2)), [*keys, "ngram_size"], top_n)
+        for part in dealt_by_key(chosen, "text", "dataset_id")]).select(
         "dataset_id", "sentiment_group", F.col("ngram_size").cast("int").alias("ngram_size"),
         "rank", "term", "count")
     if output_dir is None:
