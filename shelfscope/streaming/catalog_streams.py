@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shelfscope.operators.changefeed import CATALOG_COLUMNS, STATE_FIELDS, normalized_op
 from shelfscope.plans import triage
 from shelfscope.plans.feed import as_catalog, start_state
-from shelfscope.session import fresh_path
+from shelfscope.session import adaptive_execution, fresh_path
 from shelfscope.sources import tables
 from shelfscope.sources.buckets import is_stored, merge_by_bucket, month_bucket, read_bucketed, seed_buckets, upsert_buckets
 
@@ -124,7 +124,8 @@ def update_arrival_lag_stream(spark: SparkSession, data_dir: str, state_dir: str
         path = f"{base}/{name}"
 
         def sink(batch: DataFrame, batch_id: int, path=path) -> None:
-            upsert_buckets(spark, batch, path, ["hour"], bucket=month_bucket("hour"))
+            with adaptive_execution(batch.sparkSession):  # or each task writes a file for every month
+                upsert_buckets(spark, batch, path, ["hour"], bucket=month_bucket("hour"))
 
         (df.writeStream.outputMode("update").foreachBatch(sink)
          .option("checkpointLocation", f"{base}/checkpoint_{name}")

@@ -116,6 +116,17 @@ def test_arrival_lag_stream(spark, sf001):
     same_rows(live, expected)
 
 
+def test_arrival_lag_is_stored_in_one_file_a_month(spark, sf001):
+    folder, chunks = chunked_copy(sf001, "hub_updates", "update_id", 2)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    for chunk in chunks:
+        release(folder, [chunk])
+        catalog_streams.update_arrival_lag_stream(spark, folder, state_dir=state)
+        for table in ("rows", "distinct"):
+            stored = spark.read.parquet(f"{state}/{table}").select("_bucket", F.input_file_name())
+            assert stored.distinct().count() == stored.select("_bucket").distinct().count() > 10
+
+
 @pytest.mark.parametrize("job", [
     review_streams.review_daily_counts_stream,
     review_streams.review_ingest_stream,
