@@ -2,15 +2,15 @@
 
 Counts come from stripes. A prefix keys a counter of the words that follow it,
 tasks build such counters of their own texts, and those of one prefix are added
-element by element. A merged stripe gives the phrases that extend its prefix,
-the prefix's own total (the end of a piece counts as a follower) and the
-largest extension, which tells whether a longer phrase replaces it.
+element by element. A merged stripe gives the phrases that extend its prefix
+and the largest extension, which tells whether a longer phrase replaces it.
 
 Prefixes grow by one word a pass. A phrase can't occur more often than its
 parts, so a pass counts only where both parts of a phrase are frequent. Tasks
 learn that from a bit table of fixed size; a wrong bit costs a few more counts
-and changes no result. The stripe of a common prefix is cut into shards by the
-following word, so no task adds up all that follows "the".
+and changes no result. How often a prefix occurs in all is known from the pass
+before. The stripe of a common prefix is cut into shards by the following word,
+so no task adds up all that follows "the".
 Many short stripes travel in one row; there are as many such rows as the number
 of words asks for, so that a task merges about the same at every corpus size.
 
@@ -38,8 +38,7 @@ CHARACTERS = 8_000_000               # text a task turns into stripes at once
 STRETCH = 250_000
 BUCKET = 1_000_000                   # words whose stripes are merged together
 FILTER_BITS = 27                     # 16 MB, sent to every worker
-END = "\n"                           # follows a prefix where no frequent phrase goes on
-MERGED = ["lang", "prefix", "total", "extensions"]
+MERGED = ["lang", "prefix", "extensions"]
 MIX = np.uint64(0xD6E8FEB86659FD93)
 _PIECES = bytes(10 if b in b".,;:!?\n\x0b\x0c\r" else b for b in range(256))
 
@@ -117,21 +116,21 @@ def common_prefixes(phrases: DataFrame, size: int, total: int, share: int = 10_0
 def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, buckets: int) -> pd.DataFrame:
     """The stripes of some texts, gathered into rows by language and a hash of the prefix.
 
-    Only prefixes in the bit table count, and next words that end a phrase in
-    it; others, and the end of a piece, are END. A stripe is written as
-    ``prefix,words seen once,word:count ...`` and a ``;`` parts stripes: words
-    hold none of these marks. A common prefix has a stripe for each shard.
+    Only prefixes in the bit table count, with next words that end a phrase in
+    it. A stripe is written as ``prefix,words seen once,word:count ...`` and a
+    ``;`` parts stripes: words hold none of these marks. A common prefix has a
+    stripe for each shard.
     """
     heads = words.phrases(size)
     at = heads >> np.uint64(64 - (8 * len(table) - 1).bit_length())
     known = np.append((heads > 0) & (table[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1 > 0),
                       np.zeros(size, bool))
-    first = np.flatnonzero(known)
+    first = np.flatnonzero(known[:-1] & known[1:])
+    first = first[words.piece[first + size] == words.piece[first]]
     if not len(first):
         return pd.DataFrame(columns=["lang", "bucket", "stripes"])
-    after = np.minimum(first + size, len(heads) - 1)
-    follows = known[first + 1] & (words.piece[after] == words.piece[first])
-    following = np.where(follows, words.hashes[after], np.uint64(0))
+    after = first + size
+    following = words.hashes[after]
     _, some, counts = np.unique((heads[first] ^ (heads[first] >> np.uint64(31))) * MIX + following,
                                 return_index=True, return_counts=True)
     shard = np.where(np.isin(heads[first[some]], common), following[some] % np.uint64(SHARDS), np.uint64(0))
@@ -142,8 +141,8 @@ def followers(words: Words, size: int, table: np.ndarray, common: np.ndarray, bu
     lang = np.array([names[name] for name in words.langs])[lang]
     order = np.lexsort([counts == 1, key, bucket, lang])
     some, counts, key, bucket, lang = some[order], counts[order], key[order], bucket[order], lang[order]
-    first, after, follows = first[some], after[some], follows[some]
-    nexts = [words.string(a) if ok else END for a, ok in zip(after.tolist(), follows.tolist())]
+    first, after = first[some], after[some]
+    nexts = [words.string(a) for a in after.tolist()]
     begins = np.append(0, np.flatnonzero(np.diff(key) != 0) + 1)
     singles = (begins + np.add.reduceat(counts > 1, begins, dtype=np.int64)).tolist()
     numbers, found = counts.tolist(), defaultdict(list)
@@ -178,9 +177,9 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least: int, buckets: int) -> DataFrame:
-    """Merged stripes of all frequent prefixes of ``size`` words.
+    """Merged stripes of the frequent prefixes of ``size`` words that a longer phrase begins with.
 
-    Rows (lang, prefix, total, extensions), for common prefixes one for each
+    Rows (lang, prefix, extensions), for common prefixes up to one for each
     shard; ``extensions`` holds the following words (word, n) that make a phrase
     with ``least`` occurrences.
     """
@@ -220,12 +219,13 @@ def stripes(docs: DataFrame, size: int, bits: bytes, common: np.ndarray, least:
 
     def summed(key, merged):
         for prefix, stripe in merged.items():
-            yield key[0], prefix, sum(stripe.values()), [
-                {"word": word, "n": n} for word, n in stripe.items() if n >= least and word != END]
+            extensions = [{"word": word, "n": n} for word, n in stripe.items() if n >= least]
+            if extensions:
+                yield key[0], prefix, extensions
 
     return (docs.mapInPandas(count, "lang string, bucket long, stripes string")
             .repartition("lang", "bucket").sortWithinPartitions("lang", "bucket")
-            .mapInPandas(merge, "lang string, prefix string, total long, extensions array<struct<word string, n long>>"))
+            .mapInPandas(merge, "lang string, prefix string, extensions array<struct<word string, n long>>"))
 
 
 def ranked(scored: DataFrame, top: int, salts: int = 256) -> DataFrame:
@@ -249,12 +249,13 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2_000) -> DataFra
     docs = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     words = stored(word_counts(docs), "word-counts")
     total = words.agg(F.sum("n")).first()[0] or 0
-    frequent, merged = words.where(F.col("n") >= least), []
+    frequent, merged = stored(words.where(F.col("n") >= least), "frequent-words"), []
     for size in range(1, LONGEST):
         common = common_prefixes(frequent, size, total)
-        found = stripes(docs, size, bit_table(frequent, size), common, least, 1 + total // BUCKET)
-        merged.append(stored(found, f"stripes-{size}"))
-        frequent = merged[-1].select("lang", "prefix", F.inline("extensions")).select(
+        found = stored(stripes(docs, size, bit_table(frequent, size), common, least, 1 + total // BUCKET), f"stripes-{size}")
+        totals = frequent.select("lang", F.col("phrase").alias("prefix"), F.col("n").alias("total"))
+        merged.append(totals.unionByName(found, allowMissingColumns=True))
+        frequent = found.select("lang", "prefix", F.inline("extensions")).select(
             "lang", F.concat_ws(" ", "prefix", "word").alias("phrase"), "n")
     return ranked(scores(reduce(DataFrame.unionByName, merged), words.groupBy("lang").agg(F.sum("n").alias("n"))), top)
 

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from shelfscope.llm import collocations as c
 
 LOW = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -67,3 +69,12 @@ def test_tables_without_phrases_give_none(spark):
     docs = spark.createDataFrame([], "lang string, text string")
     assert found(docs) == []
     assert found(spark.createDataFrame([(None, None), ("en", "one two")], "lang string, text string"), least=2) == []
+
+
+def test_only_words_that_can_extend_a_phrase_travel(spark):
+    frequent = spark.createDataFrame([("en", "new"), ("en", "york"), ("en", "of")], "lang string, phrase string")
+    table = np.frombuffer(c.bit_table(frequent, 1), np.uint8)
+    words = c.Words(["en", "en", "fr"], [c.pieces(t) for t in ("New York, of new york hall new", "york. of", "new york")])
+    found = c.followers(words, 1, table, np.zeros(0, np.uint64), 1)
+    assert found["lang"].tolist() == ["en"]
+    assert sorted(found["stripes"][0].split(";")) == ["new,,york:2", "of,new,"]
